@@ -5,10 +5,10 @@ import inspect
 
 import pytest
 
-from shopledger.plans import customers, forecast, integrity, sales, trust
+from shopledger.plans import analytics, customers, forecast, integrity, sales, trust
 from tests.compare import assert_same_rows
 
-MODULES = [sales, trust, forecast, integrity, customers]
+MODULES = [sales, trust, forecast, integrity, customers, analytics]
 
 
 def _cases():
