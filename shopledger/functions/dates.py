@@ -56,3 +56,11 @@ def months_between_dates(start_month, month) -> Column:
     """Calendar months from one first-of-month date to another."""
     s, m = _col(start_month), _col(month)
     return ((F.year(m) - F.year(s)) * 12 + F.month(m) - F.month(s)).cast("int")
+
+
+def utc_instant(ts) -> Column:
+    """The zone-aware instant whose UTC wall clock equals a zone-less timestamp, for
+    APIs that need one (stream watermarks). Computed field by field, so the session
+    zone plays no part; hour windows on it align with the zone-less hours."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_micros(micros_between(epoch, ts))

@@ -5,10 +5,10 @@ import inspect
 
 import pytest
 
-from shopledger.plans import analytics, customers, forecast, integrity, jobs, sales, trust
+from shopledger.plans import analytics, customers, forecast, integrity, jobs, sales, streams, trust
 from tests.compare import assert_same_rows
 
-MODULES = [sales, trust, forecast, integrity, customers, analytics, jobs]
+MODULES = [sales, trust, forecast, integrity, customers, analytics, jobs, streams]
 
 
 def _cases():
