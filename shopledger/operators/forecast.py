@@ -126,3 +126,49 @@ def revenue_anomaly_days(filled: DataFrame, by: list[str] | None = None,
     return (scored.where((F.col("n") == lookback) & (F.col("s") > 0)
                          & (F.abs(dev) > F.lit(sigmas) * F.col("s")))
             .select(*keys, "day", "revenue", "baseline", (dev / F.col("s")).alias("z")))
+
+
+def sparse_series_stats(daily: DataFrame, by: list[str] | None = None,
+                        window: int = MOVING_DAYS) -> DataFrame:
+    """The statistics of :func:`series_stats` computed from the days that have
+    revenue only, without building the zero-filled grid.
+
+    With n = days from the first to the last sale and x counted from the first
+    day, zero days add nothing to the sums of y and x*y, and the sums of x and x^2
+    over the grid are n(n-1)/2 and (n-1)n(2n-1)/6. The last moving average is the
+    revenue of the last ``window`` calendar days over min(window, n). So the work
+    is proportional to the days with sales, however long or sparse a series is.
+    """
+    keys = _keys(by)
+    if not keys:
+        one = sparse_series_stats(daily.withColumn("_series", F.lit(0)), ["_series"], window)
+        return one.drop("_series")
+    bounds = daily.groupBy(*keys).agg(F.min("day").alias("first_day"),
+                                      F.max("day").alias("last_day"))
+    y = F.col("revenue").cast("double")
+    x = F.datediff("day", "first_day").cast("double")
+    recent = F.datediff("last_day", "day") < window
+    agg = (daily.join(bounds, keys, "inner").groupBy(*keys, "first_day", "last_day")
+           .agg(F.sum(y).alias("sy"), F.sum(x * y).alias("sxy"),
+                F.sum(F.when(recent, y).otherwise(0.0)).alias("recent")))
+    n = (F.datediff("last_day", "first_day") + 1).cast("double")
+    sx = n * (n - 1) / 2
+    sxx = (n - 1) * n * (2 * n - 1) / 6
+    slope = F.when(n > 1, (n * F.col("sxy") - sx * F.col("sy")) / (n * sxx - sx * sx)) \
+        .otherwise(F.lit(0.0))
+    return (agg.withColumn("slope", slope)
+            .select(*keys, "first_day", "last_day", "slope",
+                    ((F.col("sy") - F.col("slope") * sx) / n).alias("intercept"),
+                    (F.col("recent") / F.least(n, F.lit(float(window)))).alias("last_moving_avg")))
+
+
+def sparse_revenue_forecast(daily: DataFrame, by: list[str] | None = None,
+                            horizon: int = HORIZON, weight: float = TREND_WEIGHT) -> DataFrame:
+    """:func:`revenue_forecast` of the gap-filled series, computed from the sales
+    days alone (see :func:`sparse_series_stats`)."""
+    keys = _keys(by)
+    return (_horizon_rows(sparse_series_stats(daily, by), keys, horizon)
+            .select(*keys, "day",
+                    (F.lit(weight) * F.greatest(F.col("trend"), F.lit(0.0))
+                     + F.lit(1.0 - weight) * F.col("last_moving_avg"))
+                    .alias("predicted_revenue")))

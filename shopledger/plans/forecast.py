@@ -61,11 +61,13 @@ def product_daily_sales(orders: DataFrame, lines: DataFrame,
 
 
 def product_revenue_forecast(spark: SparkSession, location: str) -> DataFrame:
-    """The 30-day forecast per product, each series filled and fitted on its own."""
+    """The 30-day forecast per product, each series fitted on its own.
+
+    The per-product series are not materialised day by day: the fit only needs
+    sums over the days with sales (see ``sparse_revenue_forecast``)."""
     t = read_tables(spark, location)
     daily = product_daily_sales(t["purchase_order"], t["order_line"], t["catalog_product"])
-    return ops.revenue_forecast(ops.fill_daily_gaps(daily, by=["product_id"]),
-                                by=["product_id"])
+    return ops.sparse_revenue_forecast(daily, by=["product_id"])
 
 
 FILL_DAILY_GAPS_SQL = "WITH " + DAILY_SALES_CTE + " SELECT day, revenue FROM filled ORDER BY day"
