@@ -243,35 +243,84 @@ def customer_360(customers: DataFrame, primary: DataFrame, ledger: DataFrame,
                     F.coalesce("notes_count", zero).alias("notes_count")))
 
 
-def customer_history_scd2(customers: DataFrame, changes: DataFrame) -> DataFrame:
+HISTORY_BLOCK = 1 << 16  # seq values per block of one customer's updates
+
+
+def customer_history_scd2(customers: DataFrame, changes: DataFrame,
+                          block: int = HISTORY_BLOCK) -> DataFrame:
     """Versioned name and email history: version 1 is the stored row (valid from
     ``created_at``); each accepted update that changes a value opens a version at
     its ``changed_at`` and closes the previous one.
 
-    The running state per customer is a 'last non-NULL value' window over that
-    customer's updates, which are few per customer.
+    One customer may own a large share of the feed, so no window spans all of a
+    customer's updates. They are cut into blocks of ``block`` consecutive seq
+    values; windows run per (customer, block). What a block needs from the ones
+    before it (the values in force when it starts, how many versions came before,
+    where the next block's first version starts) comes from one summary row per
+    block, so the per-customer windows see only those summaries. The accepted
+    updates and the new versions are each checkpointed once, so the steps that
+    read them twice do not judge the feed again.
     """
-    base = customers.select("customer_id", *PATCHED_FIELDS,
-                            F.col("created_at").alias("valid_from"),
-                            F.lit(None).cast("bigint").alias("seq"),
-                            F.lit(0).alias("_origin"))
+    key = ["customer_id", "_block"]
+    base = customers.select("customer_id", *PATCHED_FIELDS, "created_at")
     ups = (accepted_updates(customers, changes)
-           .select("customer_id", *PATCHED_FIELDS, F.col("changed_at").alias("valid_from"),
-                   "seq", F.lit(1).alias("_origin")))
-    events = base.unionByName(ups)
-    order = Window.partitionBy("customer_id").orderBy("_origin", "seq")
+           .select("customer_id", *PATCHED_FIELDS, "changed_at", "seq", "change_id",
+                   F.floor(F.col("seq") / F.lit(block)).alias("_block"))
+           .checkpoint())
+    rank = F.struct("seq", "change_id")
+
+    # Values in force when each block starts: the stored row, overridden by the
+    # last non-NULL value of every earlier block.
+    block_last = ups.groupBy(*key).agg(*[
+        F.max_by(f, F.when(F.col(f).isNotNull(), rank)).alias(f"_last_{f}")
+        for f in PATCHED_FIELDS])
+    earlier = (Window.partitionBy("customer_id").orderBy("_block")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    carry = (block_last.join(base, "customer_id")
+             .select(*key, *[F.coalesce(F.last(f"_last_{f}", ignorenulls=True).over(earlier),
+                                        F.col(f)).alias(f"_in_{f}")
+                             for f in PATCHED_FIELDS]))
+
+    # Running values inside a block, and whether an update changes any of them.
+    order = Window.partitionBy(*key).orderBy("seq", "change_id")
     running = order.rowsBetween(Window.unboundedPreceding, 0)
-    state = events.select("customer_id", "valid_from", "_origin", "seq", *[
-        F.last(f, ignorenulls=True).over(running).alias(f) for f in PATCHED_FIELDS])
-    prev = [F.lag(f).over(order) for f in PATCHED_FIELDS]
+    state = ups.join(carry, key).select(
+        *key, "seq", "change_id", F.col("changed_at").alias("valid_from"),
+        *[F.coalesce(F.last(f, ignorenulls=True).over(running), F.col(f"_in_{f}")).alias(f)
+          for f in PATCHED_FIELDS],
+        *[F.col(f"_in_{f}") for f in PATCHED_FIELDS])
+    first_in_block = F.row_number().over(order) == 1
     changed = F.lit(False)
-    for f, p in zip(PATCHED_FIELDS, prev):
-        changed = changed | ~F.col(f).eqNullSafe(p)
-    versions = (state.withColumn("_keep", (F.col("_origin") == 0) | changed)
-                .where("_keep"))
-    vorder = Window.partitionBy("customer_id").orderBy("_origin", "seq")
-    return (versions
-            .withColumn("version", F.row_number().over(vorder).cast("int"))
-            .withColumn("valid_to", F.lead("valid_from").over(vorder))
+    for f in PATCHED_FIELDS:
+        before = F.when(first_in_block, F.col(f"_in_{f}")).otherwise(F.lag(f).over(order))
+        changed = changed | ~F.col(f).eqNullSafe(before)
+    kept = (state.withColumn("_changed", changed).where("_changed")
+            .select(*key, "seq", "change_id", "valid_from", *PATCHED_FIELDS)
+            .checkpoint())
+
+    # Version numbers continue across blocks; a block's last version closes at
+    # the next block's first.
+    per_block = kept.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.min_by("valid_from", rank).alias("_first_from"))
+    blocks = Window.partitionBy("customer_id").orderBy("_block")
+    offsets = per_block.select(
+        *key, "_first_from",
+        F.coalesce(F.sum("_n").over(blocks.rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_before"),
+        F.lead("_first_from").over(blocks).alias("_next_from"))
+    later = (kept.join(offsets, key)
+             .select("customer_id",
+                     (F.lit(1) + F.col("_before") + F.row_number().over(order))
+                     .cast("int").alias("version"),
+                     *PATCHED_FIELDS, "valid_from",
+                     F.coalesce(F.lead("valid_from").over(order),
+                                F.col("_next_from")).alias("valid_to")))
+    first_change = offsets.where(F.col("_before") == 0).select(
+        "customer_id", F.col("_first_from").alias("valid_to"))
+    stored = (base.join(first_change, "customer_id", "left")
+              .select("customer_id", F.lit(1).alias("version"), *PATCHED_FIELDS,
+                      F.col("created_at").alias("valid_from"), "valid_to"))
+    return (stored.unionByName(later)
             .select("customer_id", "version", *PATCHED_FIELDS, "valid_from", "valid_to",
                     F.col("valid_to").isNull().alias("is_current")))

@@ -11,7 +11,7 @@ from shopledger.operators import customers as ops
 from shopledger.operators import integrity
 from shopledger.operators import trust
 from shopledger.plans.common_sql import LEDGER_CTE
-from shopledger.session import run_dir
+from shopledger.session import run_dir, shared_dir
 from shopledger.sources.tables import read_tables
 
 SEARCH_TERM = "  KA "
@@ -69,6 +69,7 @@ def customer_change_apply(spark: SparkSession, location: str, now: dt.datetime =
 
 
 def customer_duplicate_clusters(spark: SparkSession, location: str) -> DataFrame:
+    shared_dir(spark)
     return ops.customer_duplicate_clusters(read_tables(spark, location)["shopper"])
 
 
@@ -80,6 +81,7 @@ def customer_360(spark: SparkSession, location: str) -> DataFrame:
 
 
 def customer_history_scd2(spark: SparkSession, location: str) -> DataFrame:
+    shared_dir(spark)
     t = read_tables(spark, location)
     return ops.customer_history_scd2(t["shopper"], t["shopper_change"])
 
