@@ -308,3 +308,52 @@ def employee_scorecard(staff: DataFrame, ledger: DataFrame) -> DataFrame:
                  .alias("on_time_ship_rate"),
                  ratio(count_where(F.col("paid_status") == "paid"), n)
                  .alias("full_payment_rate")))
+
+
+# Status names (trimmed, any case) that say an order has not left the warehouse
+# yet, and the one that says it has.
+OPEN_STATUSES = ["pending", "paid"]
+SHIPPED_STATUS = "shipped"
+PAID_STATUS = "paid"
+
+
+def order_status_consistency(orders: DataFrame, statuses: DataFrame, lines: DataFrame,
+                             payments: DataFrame) -> DataFrame:
+    """Orders whose status contradicts their dates, lines or payments; one row per
+    order and broken rule:
+
+    - ``unknown_status``: the status id is not in the status table;
+    - ``shipped_while_open``: a ship date on a Pending or Paid order;
+    - ``shipped_without_date``: a Shipped order with no ship date;
+    - ``shipped_before_ordered`` / ``required_before_ordered``: a date earlier than
+      the order date;
+    - ``shipped_without_lines``: a Shipped order with no order lines;
+    - ``paid_without_payment``: a Paid order with no payment row.
+
+    Every order is judged in one pass: the lookups are semi-join flags (distinct
+    order ids of lines and payments, combined map-side) and the rules become an
+    array that is exploded, so no rule re-reads the orders.
+    """
+    names = statuses.select("order_status_id",
+                            F.lower(F.trim("status_name")).alias("_status"),
+                            F.lit(True).alias("_known"))
+    with_lines = lines.select("order_id").distinct().withColumn("_has_lines", F.lit(True))
+    with_pay = payments.select("order_id").distinct().withColumn("_has_pay", F.lit(True))
+    o = (orders.join(names, "order_status_id", "left")
+         .join(with_lines, "order_id", "left")
+         .join(with_pay, "order_id", "left"))
+    status = F.col("_status")
+    shipped = F.col("shipped_date").isNotNull()
+    rules = [
+        ("unknown_status", F.col("_known").isNull()),
+        ("shipped_while_open", status.isin(*OPEN_STATUSES) & shipped),
+        ("shipped_without_date", (status == SHIPPED_STATUS) & ~shipped),
+        ("shipped_before_ordered", F.col("shipped_date") < F.col("order_date")),
+        ("required_before_ordered", F.col("required_date") < F.col("order_date")),
+        ("shipped_without_lines", (status == SHIPPED_STATUS) & F.col("_has_lines").isNull()),
+        ("paid_without_payment", (status == PAID_STATUS) & F.col("_has_pay").isNull()),
+    ]
+    broken = F.filter(F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name))
+                                for name, cond in rules]), lambda x: x.isNotNull())
+    return (o.select("order_id", F.explode(broken).alias("rule"), "order_status_id",
+                     "order_date", "required_date", "shipped_date"))

@@ -243,3 +243,34 @@ SELECT employee_id, CAST(COUNT(*) AS BIGINT) AS orders_count,
 FROM ledger WHERE employee_id IN (SELECT employee_id FROM staff_member)
 GROUP BY employee_id"""
 
+
+
+def order_status_consistency(spark: SparkSession, location: str) -> DataFrame:
+    t = read_tables(spark, location)
+    return ops.order_status_consistency(t["purchase_order"], t["order_status"],
+                                        t["order_line"], t["order_payment"])
+
+
+ORDER_STATUS_CONSISTENCY_SQL = """
+WITH o AS (
+  SELECT o.*, lower(trim(s.status_name)) AS status, s.order_status_id IS NOT NULL AS known,
+         EXISTS (SELECT 1 FROM order_line l WHERE l.order_id = o.order_id) AS has_lines,
+         EXISTS (SELECT 1 FROM order_payment p WHERE p.order_id = o.order_id) AS has_pay
+  FROM purchase_order o LEFT JOIN order_status s ON s.order_status_id = o.order_status_id
+),
+r AS (
+  SELECT order_id, 'unknown_status' AS rule, * EXCLUDE (order_id) FROM o WHERE NOT known
+  UNION ALL SELECT order_id, 'shipped_while_open', * EXCLUDE (order_id) FROM o
+    WHERE status IN ('pending', 'paid') AND shipped_date IS NOT NULL
+  UNION ALL SELECT order_id, 'shipped_without_date', * EXCLUDE (order_id) FROM o
+    WHERE status = 'shipped' AND shipped_date IS NULL
+  UNION ALL SELECT order_id, 'shipped_before_ordered', * EXCLUDE (order_id) FROM o
+    WHERE shipped_date < order_date
+  UNION ALL SELECT order_id, 'required_before_ordered', * EXCLUDE (order_id) FROM o
+    WHERE required_date < order_date
+  UNION ALL SELECT order_id, 'shipped_without_lines', * EXCLUDE (order_id) FROM o
+    WHERE status = 'shipped' AND NOT has_lines
+  UNION ALL SELECT order_id, 'paid_without_payment', * EXCLUDE (order_id) FROM o
+    WHERE status = 'paid' AND NOT has_pay
+)
+SELECT order_id, rule, order_status_id, order_date, required_date, shipped_date FROM r"""
