@@ -324,3 +324,32 @@ def customer_history_scd2(customers: DataFrame, changes: DataFrame,
     return (stored.unionByName(later)
             .select("customer_id", "version", *PATCHED_FIELDS, "valid_from", "valid_to",
                     F.col("valid_to").isNull().alias("is_current")))
+
+
+# Country spellings folded to one code (keys upper-cased and trimmed); any other
+# value stays as written, upper-cased and trimmed.
+COUNTRY_ALIASES = {
+    "USA": "US", "UNITED STATES": "US", "UNITED STATES OF AMERICA": "US",
+    "CAN": "CA", "CANADA": "CA",
+    "MEX": "MX", "MEXICO": "MX",
+}
+
+
+def country_code(c="country"):
+    """Trimmed, upper-cased country with known aliases folded; NULL when missing
+    or blank."""
+    raw = F.upper(F.trim(F.col(c) if isinstance(c, str) else c))
+    aliases = F.create_map(*[F.lit(x) for kv in COUNTRY_ALIASES.items() for x in kv])
+    return F.when(raw != "", F.coalesce(F.element_at(aliases, raw), raw))
+
+
+def address_country_mix(addresses: DataFrame) -> DataFrame:
+    """Addresses per normalised country: how many, for how many customers, how
+    many are primary, and how many raw spellings were folded into the code.
+    Missing or blank countries form the NULL row."""
+    return (addresses.groupBy(country_code("country").alias("country"))
+            .agg(F.count(F.lit(1)).alias("addresses"),
+                 F.count_distinct("customer_id").alias("customers"),
+                 F.count_if(F.coalesce(F.col("is_primary"), F.lit(False)))
+                 .cast("bigint").alias("primary_addresses"),
+                 F.count_distinct("country").alias("spellings")))

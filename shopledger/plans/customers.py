@@ -257,3 +257,24 @@ versions AS (
 SELECT customer_id, version, first_name, last_name, email, valid_from, valid_to,
        valid_to IS NULL AS is_current
 FROM versions"""
+
+
+def address_country_mix(spark: SparkSession, location: str) -> DataFrame:
+    return ops.address_country_mix(read_tables(spark, location)["shopper_address"])
+
+
+ADDRESS_COUNTRY_MIX_SQL = """
+WITH a AS (
+  SELECT *, CASE WHEN upper(trim(country)) = '' THEN NULL
+                 WHEN upper(trim(country)) IN ('USA', 'UNITED STATES', 'UNITED STATES OF AMERICA')
+                   THEN 'US'
+                 WHEN upper(trim(country)) IN ('CAN', 'CANADA') THEN 'CA'
+                 WHEN upper(trim(country)) IN ('MEX', 'MEXICO') THEN 'MX'
+                 ELSE upper(trim(country)) END AS code
+  FROM shopper_address
+)
+SELECT code AS country, CAST(COUNT(*) AS BIGINT) AS addresses,
+       CAST(COUNT(DISTINCT customer_id) AS BIGINT) AS customers,
+       CAST(COUNT(*) FILTER (WHERE is_primary) AS BIGINT) AS primary_addresses,
+       CAST(COUNT(DISTINCT country) AS BIGINT) AS spellings
+FROM a GROUP BY code"""
