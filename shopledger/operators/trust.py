@@ -357,3 +357,38 @@ def order_status_consistency(orders: DataFrame, statuses: DataFrame, lines: Data
                                 for name, cond in rules]), lambda x: x.isNotNull())
     return (o.select("order_id", F.explode(broken).alias("rule"), "order_status_id",
                      "order_date", "required_date", "shipped_date"))
+
+
+def refund_report(payments: DataFrame) -> DataFrame:
+    """Refunds (negative payments) per order and payment method: how many, the
+    amount given back, the first refund, the order's first positive payment, the
+    calendar days between the two, and the share of the order's positive payments
+    that was refunded. Orders refunded without any positive payment keep NULL
+    for the last three."""
+    refunds = (payments.where(F.col("amount") < 0)
+               .groupBy("order_id", "payment_method_id")
+               .agg(F.count(F.lit(1)).alias("refunds"),
+                    (-F.sum("amount")).alias("refunded"),
+                    F.min("paid_at").alias("first_refund_at")))
+    paid = (payments.where(F.col("amount") > 0).groupBy("order_id")
+            .agg(F.sum("amount").alias("_paid"), F.min("paid_at").alias("first_paid_at")))
+    return (refunds.join(paid, "order_id", "left")
+            .select("order_id", "payment_method_id", "refunds", "refunded",
+                    "first_refund_at", "first_paid_at",
+                    F.datediff(F.to_date("first_refund_at"), F.to_date("first_paid_at"))
+                    .alias("days_to_refund"),
+                    ratio("refunded", "_paid").alias("refunded_share")))
+
+
+def payment_reference_quality(payments: DataFrame, max_length: int) -> DataFrame:
+    """Payment references per method and month of payment: missing (NULL or
+    blank), padded with spaces, holding lower-case letters, or longer than
+    ``max_length`` characters."""
+    ref = F.col("reference")
+    present = ref.isNotNull() & (F.trim(ref) != "")
+    return (payments.groupBy("payment_method_id", month_of("paid_at").alias("month"))
+            .agg(F.count(F.lit(1)).alias("payments"),
+                 count_where(~present).alias("missing"),
+                 count_where(present & (ref != F.trim(ref))).alias("padded"),
+                 count_where(present & (ref != F.upper(ref))).alias("lower_case"),
+                 count_where(F.char_length(ref) > max_length).alias("over_length")))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shopledger.operators import trust as ops
 from shopledger.plans.common_sql import LEDGER_CTE, LINE_AMOUNTS_CTE, ORDER_TOTALS_CTE, \
     RECONCILIATION_CTE
+from shopledger.schema import spec
 from shopledger.sources.tables import read_tables
 
 AS_OF = dt.date(2025, 1, 1)
@@ -274,3 +275,43 @@ r AS (
     WHERE status = 'paid' AND NOT has_pay
 )
 SELECT order_id, rule, order_status_id, order_date, required_date, shipped_date FROM r"""
+
+
+def refund_report(spark: SparkSession, location: str) -> DataFrame:
+    return ops.refund_report(read_tables(spark, location)["order_payment"])
+
+
+REFUND_REPORT_SQL = """
+WITH r AS (
+  SELECT order_id, payment_method_id, CAST(COUNT(*) AS BIGINT) AS refunds,
+         -SUM(amount) AS refunded, MIN(paid_at) AS first_refund_at
+  FROM order_payment WHERE amount < 0 GROUP BY order_id, payment_method_id
+),
+p AS (
+  SELECT order_id, SUM(amount) AS paid, MIN(paid_at) AS first_paid_at
+  FROM order_payment WHERE amount > 0 GROUP BY order_id
+)
+SELECT r.order_id, r.payment_method_id, refunds, refunded, first_refund_at, first_paid_at,
+       CAST(date_diff('day', CAST(first_paid_at AS DATE), CAST(first_refund_at AS DATE)) AS INT)
+         AS days_to_refund,
+       CASE WHEN paid > 0 THEN CAST(refunded AS DOUBLE) / CAST(paid AS DOUBLE) END
+         AS refunded_share
+FROM r LEFT JOIN p USING (order_id)"""
+
+
+def payment_reference_quality(spark: SparkSession, location: str) -> DataFrame:
+    return ops.payment_reference_quality(read_tables(spark, location)["order_payment"],
+                                         spec("order_payment").lengths["reference"])
+
+
+PAYMENT_REFERENCE_QUALITY_SQL = """
+SELECT payment_method_id, CAST(date_trunc('month', paid_at) AS DATE) AS month,
+       CAST(COUNT(*) AS BIGINT) AS payments,
+       CAST(COUNT(*) FILTER (WHERE reference IS NULL OR trim(reference) = '') AS BIGINT)
+         AS missing,
+       CAST(COUNT(*) FILTER (WHERE trim(reference) <> '' AND reference <> trim(reference))
+         AS BIGINT) AS padded,
+       CAST(COUNT(*) FILTER (WHERE trim(reference) <> '' AND reference <> upper(reference))
+         AS BIGINT) AS lower_case,
+       CAST(COUNT(*) FILTER (WHERE length(reference) > 120) AS BIGINT) AS over_length
+FROM order_payment GROUP BY payment_method_id, month"""
