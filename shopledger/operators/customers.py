@@ -125,14 +125,17 @@ def accepted_updates(customers: DataFrame, changes: DataFrame) -> DataFrame:
     return _judge_updates(customers, changes).where(F.col("reason").isNull()).drop("reason")
 
 
-def customer_update(customers: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+def customer_update(customers: DataFrame, changes: DataFrame,
+                    judged: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Patch names and emails from the update changes.
 
     Each field takes the non-NULL value of the accepted update with the highest
     seq, whatever the arrival order; NULL means keep. Rejected: unknown customer,
     or an email held by another stored customer. Returns ``(table, rejects)``.
+    ``judged`` may pass in updates already judged against ``customers``.
     """
-    judged = _judge_updates(customers, changes)
+    if judged is None:
+        judged = _judge_updates(customers, changes)
     ok = judged.where(F.col("reason").isNull())
     patch = ok.groupBy("customer_id").agg(*[
         F.max_by(f, F.when(F.col(f).isNotNull(), F.col("seq"))).alias(f"_{f}")
@@ -162,10 +165,16 @@ def customer_soft_delete(customers: DataFrame, changes: DataFrame) -> DataFrame:
 
 def customer_change_apply(customers: DataFrame, changes: DataFrame,
                           now: dt.datetime) -> tuple[DataFrame, DataFrame]:
-    """Creates, patches and soft deletes of one feed. Returns ``(table, rejects)``."""
-    patched, update_rejects = customer_update(customers, changes)
+    """Creates, patches and soft deletes of one feed. Returns ``(table, rejects)``.
+
+    The table and the rejects are usually written by two jobs. The judged updates
+    and the create outcomes feed both, so each is checkpointed once rather than
+    judged again against the customer table by every job that reads it.
+    """
+    judged = _judge_updates(customers, changes).checkpoint()
+    patched, update_rejects = customer_update(customers, changes, judged=judged)
     deleted = customer_soft_delete(patched, changes)
-    created = customer_create(customers, changes, now)
+    created = customer_create(customers, changes, now).checkpoint()
     new_rows = (created.where(F.col("status") == "created")
                 .select("customer_id", "first_name", "last_name", "email", "phone",
                         "created_at", F.lit(None).cast("timestamp_ntz").alias("deleted_at")))

@@ -63,6 +63,7 @@ def customer_soft_delete(spark: SparkSession, location: str) -> DataFrame:
 def customer_change_apply(spark: SparkSession, location: str, now: dt.datetime = NOW,
                           out: str | None = None) -> DataFrame:
     """The whole feed merged: a new customer table version plus rejects."""
+    shared_dir(spark)
     t = read_tables(spark, location)
     table, rejects = ops.customer_change_apply(t["shopper"], t["shopper_change"], now)
     return _write_version(spark, table, rejects, "customer-changes", out)
