@@ -22,7 +22,7 @@ from shopledger.operators import trust as trust_ops
 from shopledger.operators.lines import order_totals
 from shopledger.schema import ALL_TABLES, DATABASE_TABLES
 from shopledger.session import run_dir
-from shopledger.sources.files import counted, read_csv_text, write_csv
+from shopledger.sources.files import counted, read_csv_text, write_csv, write_csv_reports
 from shopledger.sources.tables import read_tables
 
 AS_OF = dt.date(2025, 1, 1)
@@ -60,7 +60,6 @@ def sales_reports_export(spark: SparkSession, location: str, out: str | None = N
     out = out or run_dir(spark, "sales-reports")
     t = read_tables(spark, location)
     orders, lines = t["purchase_order"], t["order_line"]
-    counts = []
     with _SharedTotals(orders, lines) as totals:
         daily = _daily_from_totals(totals).orderBy("day")
         per_customer = (totals.groupBy("customer_id")
@@ -94,19 +93,17 @@ def sales_reports_export(spark: SparkSession, location: str, out: str | None = N
             ("status_funnel", sales_ops.status_funnel(orders, t["order_status"])),
             ("rfm", rfm),
         ]
-        for name, df in reports:
-            counts.append((name, write_csv(df, f"{out}/{name}")))
+        counts = write_csv_reports(reports, out)
         if counts[0][1] > 0:
             filled = forecast_ops.fill_daily_gaps(_daily_from_totals(totals))
             series = (forecast_ops.rolling_mean(filled)
                       .select(F.col("day").alias("date"), F.col("revenue").alias("actual_revenue"),
                               F.col("moving_avg").alias("rolling_7d"))
                       .orderBy("date"))
-            counts.append(("daily_sales_timeseries",
-                           write_csv(series, f"{out}/daily_sales_timeseries")))
-            counts.append(("daily_sales_forecast_30d",
-                           write_csv(forecast_ops.revenue_forecast(filled).orderBy("day"),
-                                     f"{out}/daily_sales_forecast_30d")))
+            counts += write_csv_reports(
+                [("daily_sales_timeseries", series),
+                 ("daily_sales_forecast_30d",
+                  forecast_ops.revenue_forecast(filled).orderBy("day"))], out)
     return _summary(spark, counts)
 
 
@@ -128,7 +125,7 @@ def trust_reports_export(spark: SparkSession, location: str, out: str | None = N
             ("product_price_mismatches",
              trust_ops.price_mismatches(lines, t["catalog_product"]).drop("order_item_id")),
         ]
-        counts = [(name, write_csv(df, f"{out}/{name}")) for name, df in reports]
+        counts = write_csv_reports(reports, out)
     finally:
         ledger.unpersist()
     return _summary(spark, counts)

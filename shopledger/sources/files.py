@@ -9,6 +9,8 @@ rows pass through the driver.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,6 +58,17 @@ def write_csv(df: DataFrame, path: str) -> int:
     return int(obs.get["rows"])
 
 
+def write_csv_reports(reports: list[tuple[str, DataFrame]], out: str,
+                      parallel: int = 4) -> list[tuple[str, int]]:
+    """Write several reports as CSV folders ``out/<name>`` and return
+    ``(name, rows)`` in the given order. Up to ``parallel`` writes run as
+    concurrent Spark jobs, so small reports do not leave the cluster idle while
+    one of them runs a narrow final stage."""
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(reports)))) as pool:
+        rows = list(pool.map(lambda r: write_csv(r[1], f"{out}/{r[0]}"), reports))
+    return [(name, n) for (name, _), n in zip(reports, rows)]
+
+
 def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Read a CSV report back with every field as text."""
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
