@@ -96,6 +96,10 @@ class PieceEncoder:
             widths = np.where(space, len(SPACE), 1)
             seen, origin = np.repeat(seen, widths), np.repeat(origin, widths)
             seen[np.repeat(space, widths)] = np.tile(np.frombuffer(SPACE, np.uint8), space.sum())
+        data = seen.tobytes()
+        while self.spec.remove_extra_whitespaces and data.endswith(SPACE):
+            data = data[:-len(SPACE)]
+        seen, origin = seen[:len(data)], origin[:len(data)]
         if self.spec.add_dummy_prefix and len(seen):
             seen = np.concatenate([np.frombuffer(SPACE, np.uint8), seen])
             origin = np.concatenate([np.full(len(SPACE), origin[0]), origin])

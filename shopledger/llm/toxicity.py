@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BUCKETS = 1 << 20
-WORD = re.compile(r"[^\W\d_]+")
+WORD = re.compile(r"[^\W\d_]+|[^\w\s]+")  # runs of letters, and runs of marks
 FEATURES = 3000
 PENALTY = 1e-3
 FOLDS = 3
@@ -119,13 +119,14 @@ def _predict(link: Link, rows: list[np.ndarray], earlier: np.ndarray) -> np.ndar
 
 
 def _best_threshold(probability: np.ndarray, label: np.ndarray) -> float:
-    """The threshold with the best F1 score, halfway to the next lower probability."""
+    """The lowest threshold whose F1 score is within half a percent of the best."""
     order = np.argsort(-probability, kind="stable")
     p, hits = probability[order], np.cumsum(label[order])
     if not hits.size or not hits[-1]:
         return 1.0
-    best = int(np.argmax(2 * hits / (np.arange(1, len(p) + 1) + hits[-1])))
-    return float((p[best] + (p[best + 1] if best + 1 < len(p) else 0)) / 2)
+    score = 2 * hits / (np.arange(1, len(p) + 1) + hits[-1])
+    last = int(np.flatnonzero(score >= 0.995 * score.max())[-1])
+    return float((p[last] + (p[last + 1] if last + 1 < len(p) else 0)) / 2)
 
 
 def fit_chain(rows: list[np.ndarray], labels: dict[str, np.ndarray]) -> Chain:
