@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 import zlib
 from collections.abc import Sequence
 from dataclasses import dataclass, field
@@ -19,6 +20,9 @@ PENALTY = 1e-3
 FOLDS = 3
 WORDS_KEPT = 500_000
 
+# What a worker process knows of words, kept from task to task for the latest chain.
+_known_words: dict[str, dict[str, list[int]]] = {}
+
 
 def word_features(word: str) -> list[int]:
     """Hashed features of a word: itself, and its beginnings of four to eight letters,
@@ -53,19 +57,24 @@ class Chain:
     """Models of all categories, in the order in which they are applied."""
 
     links: list[Link]
-    _known: dict = field(default_factory=dict, repr=False)
+    name: str = field(default_factory=lambda: uuid.uuid4().hex)
+
+    def __post_init__(self):
+        self.features = frozenset().union(*(k.weights for k in self.links))
 
     def probabilities(self, text: str) -> list[float]:
         """The probability of each category for a whole text."""
-        if len(self._known) > WORDS_KEPT:
-            self._known.clear()
+        known = _known_words.get(self.name)
+        if known is None or len(known) > WORDS_KEPT:
+            _known_words.clear()
+            known = _known_words[self.name] = {}
         found = set()
         for word in set(WORD.findall(text.lower())):
-            used = self._known.get(word)
+            used = known.get(word)
             if used is None:
-                used = self._known[word] = [f for f in word_features(word)
-                                            if any(f in k.weights for k in self.links)]
-            found.update(used)
+                used = known[word] = [f for f in word_features(word) if f in self.features]
+            if used:
+                found.update(used)
         earlier = np.empty(0)
         for link in self.links:
             score = sum(link.weights.get(f, 0.0) for f in sorted(found))
@@ -150,7 +159,7 @@ def fit_chain(rows: list[np.ndarray], labels: dict[str, np.ndarray]) -> Chain:
 
 
 def train_chain(documents: DataFrame, labels: DataFrame, categories: Sequence[str],
-                max_rows: int = 20_000) -> Chain:
+                max_rows: int = 8_000) -> Chain:
     """Fit a chain on labelled documents.
 
     ``labels`` has ``doc_id`` and a 0/1 column for each category. At most ``max_rows``
