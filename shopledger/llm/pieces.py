@@ -68,6 +68,7 @@ class PieceEncoder:
         kinds = sentencepiece_model_pb2.ModelProto.SentencePiece
         self.sizes = np.array([1 if p.type == kinds.BYTE else len(p.piece.encode())
                                for p in proto.pieces])
+        self.spaces = np.array([p.piece.count(SPACE.decode()) for p in proto.pieces])
         self.unknown = proto.trainer_spec.unk_id
 
     def aligned(self, text: str) -> tuple[bytes, np.ndarray]:
@@ -114,9 +115,14 @@ class PieceEncoder:
                 sizes = np.array([len(p.surface.encode()) for p in pieces])
                 yield ids, np.cumsum(sizes) - sizes
                 continue
-            _, origin = self.aligned(text)
             sizes = self.sizes[ids]
-            yield ids, origin[np.cumsum(sizes) - sizes]
+            if self.map.units or self.spec.remove_extra_whitespaces or SPACE.decode() in text:
+                yield ids, self.aligned(text)[1][np.cumsum(sizes) - sizes]
+                continue
+            # Only spaces change their length, and one is put before the text.
+            sizes = sizes - (len(SPACE) - 1) * self.spaces[ids]
+            starts = np.cumsum(sizes) - sizes - self.spec.add_dummy_prefix
+            yield ids, np.maximum(starts, 0)
 
 
 @lru_cache(maxsize=2)

@@ -64,7 +64,7 @@ def piece_round_trip(spark: SparkSession, location: str) -> DataFrame:
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
-        F.crc32(F.array_join(F.col("starts").cast("array<string>"), ",")).alias("starts_crc32"))
+        F.xxhash64("starts").alias("starts_hash"))
 
 
 def chat_texts(spark: SparkSession, location: str) -> DataFrame:
