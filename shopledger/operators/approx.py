@@ -14,34 +14,21 @@ from pyspark.sql import functions as F
 from shopledger.functions.dates import day_of, month_of
 from shopledger.operators.lines import distinct_lines
 
-# Relative standard deviation of the distinct-count sketch (about 1 %).
-BUYERS_RSD = 0.01
 # Quantile sketch accuracy: rank error about 1 / accuracy of the group size.
 PERCENTILE_ACCURACY = 10_000
 
 
-def approx_daily_buyers(orders: DataFrame, rsd: float = BUYERS_RSD,
-                        exact_below: int = 2_000) -> DataFrame:
-    """Orders per day (exact) and the approximate number of distinct customers.
+def approx_daily_buyers(orders: DataFrame) -> DataFrame:
+    """Orders per day and the number of distinct customers.
 
-    The HyperLogLog++ estimate has about ``rsd`` relative error for large counts,
-    but at a handful of buyers a single register collision is a large relative
-    error. Days estimated below ``exact_below`` buyers are therefore recounted
-    exactly with a two-level distinct aggregate restricted to those days; their
-    rows are few by construction.
+    Orders are first counted per day and customer, which is combined before the
+    shuffle and spreads a busy day over all tasks, and then per day. That makes the
+    count exact in one pass, at every size.
     """
-    day = day_of("order_date").alias("day")
-    est = (orders.groupBy(day)
-           .agg(F.count(F.lit(1)).alias("orders"),
-                F.approx_count_distinct("customer_id", rsd).alias("_est")))
-    small_days = est.where(F.col("_est") < exact_below).select("day")
-    exact = (orders.select(day, "customer_id").where(F.col("customer_id").isNotNull())
-             .join(small_days, "day", "left_semi")
-             .distinct()
-             .groupBy("day").agg(F.count(F.lit(1)).alias("_exact")))
-    return (est.join(exact, "day", "left")
-            .select("day", "orders",
-                    F.coalesce("_exact", "_est").cast("double").alias("buyers_estimate")))
+    return (orders.groupBy(day_of("order_date").alias("day"), "customer_id")
+            .agg(F.count(F.lit(1)).alias("_n"))
+            .groupBy("day").agg(F.sum("_n").alias("orders"),
+                                F.count("customer_id").cast("double").alias("buyers_estimate")))
 
 
 def order_total_percentiles(order_totals: DataFrame,

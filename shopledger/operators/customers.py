@@ -92,8 +92,7 @@ def customer_create(customers: DataFrame, changes: DataFrame, now: dt.datetime,
     numbered = (number_in_order(accepted.select("change_id", "seq"), ["seq", "change_id"],
                                 name="_k")
                 .select("change_id", (F.lit(m) + F.col("_k")).cast("bigint").alias("_new_id")))
-    outcome = (creates.join(numbered, "change_id", "left")
-               .join(judged.select("change_id", "_ok"), "change_id", "left"))
+    outcome = creates.join(numbered, "change_id", "left")
     created = F.col("_new_id").isNotNull()
     reason = (F.when(created, F.lit(None).cast("string"))
               .when(missing, "missing_field").otherwise("email_taken"))
@@ -183,15 +182,16 @@ def customer_change_apply(customers: DataFrame, changes: DataFrame,
     return deleted.unionByName(new_rows), update_rejects.unionByName(create_rejects)
 
 
-def customer_duplicate_clusters(customers: DataFrame, max_rounds: int = 50) -> DataFrame:
+def customer_duplicate_clusters(customers: DataFrame) -> DataFrame:
     """Customers linked through an equal email (trimmed, case- and
     accent-insensitive, non-empty, with '@') or equal phone digits (10 or more),
     grouped transitively. Only clusters of two or more are returned.
 
     Each email value and each phone value first becomes a group (a grouped
     aggregate, so a value shared by many rows stays cheap). Labels then spread by
-    hash-to-min over the groups until no label changes; every round is two
-    grouped minimums and two joins, and its result is checkpointed to cut lineage.
+    hash-to-min over the groups until no label changes. Each round also takes the label
+    of the customer that a label names, which halves what is left of a long chain. Rounds are
+    checkpointed to cut lineage.
     """
     email = F.trim(F.col("email"))
     phone = digits_only("phone")
@@ -208,7 +208,8 @@ def customer_duplicate_clusters(customers: DataFrame, max_rounds: int = 50) -> D
               .select("customer_id", "eg", "pg"))
     labels = member.select("customer_id", "eg", "pg",
                            F.least("customer_id", "eg", "pg").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    changed = 1
+    while changed:
         e_min = labels.where(F.col("eg").isNotNull()).groupBy("eg").agg(
             F.min("label").alias("e_label"))
         p_min = labels.where(F.col("pg").isNotNull()).groupBy("pg").agg(
@@ -218,10 +219,13 @@ def customer_duplicate_clusters(customers: DataFrame, max_rounds: int = 50) -> D
                        F.least("label", "e_label", "p_label").alias("new_label"),
                        "label"))
         nxt = nxt.checkpoint()
+        named = nxt.select(F.col("customer_id").alias("new_label"),
+                           F.col("new_label").alias("_further"))
+        nxt = (nxt.join(named, "new_label")
+               .select("customer_id", "eg", "pg", F.least("new_label", "_further")
+                       .alias("new_label"), "label").checkpoint())
         changed = nxt.where(F.col("new_label") != F.col("label")).limit(1).count()
         labels = nxt.select("customer_id", "eg", "pg", F.col("new_label").alias("label"))
-        if changed == 0:
-            break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return (labels.join(sizes, "label").where(F.col("cluster_size") >= 2)
             .select("customer_id", F.col("label").alias("cluster_id"), "cluster_size"))

@@ -28,13 +28,17 @@ def _keys(by):
 
 def fill_daily_gaps(daily: DataFrame, by: list[str] | None = None) -> DataFrame:
     """One row per day from the first to the last day of each series; days
-    without revenue get 0. ``daily`` holds ``day, revenue`` (plus keys)."""
+    without revenue get 0. ``daily`` holds ``day, revenue`` (plus keys), a row per day.
+    Each row is stretched to the day before the next one, so the input is read once."""
     keys = _keys(by)
-    bounds = daily.groupBy(*keys).agg(F.min("day").alias("d0"), F.max("day").alias("d1"))
-    grid = bounds.select(*keys, F.explode(F.sequence("d0", "d1")).alias("day"))
-    return (grid.join(daily.select(*keys, "day", "revenue"), keys + ["day"], "left")
-            .select(*keys, "day", F.coalesce("revenue", money.zero6()).cast(money.AMOUNT6)
-                    .alias("revenue")))
+    following = F.lead("day").over(Window.partitionBy(*keys).orderBy("day"))
+    last = F.coalesce(F.date_sub(following, 1), F.col("day"))
+    return (daily.select(*keys, F.col("day").alias("_sold"), "revenue",
+                         F.sequence("day", last).alias("_days"))
+            .select(*keys, "_sold", "revenue", F.explode("_days").alias("day"))
+            .select(*keys, "day", F.when(F.col("day") == F.col("_sold"), F.coalesce(
+                "revenue", money.zero6())).otherwise(money.zero6()).cast(money.AMOUNT6)
+                .alias("revenue")))
 
 
 def rolling_mean(filled: DataFrame, by: list[str] | None = None,

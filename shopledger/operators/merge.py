@@ -77,13 +77,3 @@ def merge_into(spark: SparkSession, path: str, fresh: DataFrame, key: str,
     counts = judged.groupBy("_action").agg(F.count(F.lit(1)).alias("n"))
     return (actions.join(counts, actions["action"] == counts["_action"], "left")
             .select("action", F.coalesce("n", F.lit(0)).cast("bigint").alias("rows")))
-
-
-def append_new_keys(spark: SparkSession, path: str, new_rows: DataFrame, key: str,
-                    write) -> int:
-    """Append the rows whose ``key`` is not stored at ``path`` yet, using ``write``
-    (a function of the rows to append returning the count appended)."""
-    if path_exists(spark, path):
-        stored_keys = spark.read.parquet(path).select(key)
-        new_rows = new_rows.join(stored_keys, key, "left_anti")
-    return write(new_rows)

@@ -165,22 +165,25 @@ def segment_features(rfm: DataFrame) -> DataFrame:
     return raw.select("customer_id", "monetary", *out)
 
 
+def _distance(center: list[float]):
+    return sum((F.col(f) - F.lit(v)) ** 2 for f, v in zip(SEGMENT_FEATURES, center))
+
+
 def _nearest(centers: list[list[float]]):
     best = None
     for i, c in enumerate(centers):
-        d = sum((F.col(f) - F.lit(v)) ** 2 for f, v in zip(SEGMENT_FEATURES, c))
+        d = _distance(c)
         best = (d, F.lit(i)) if best is None else (
             F.least(best[0], d), F.when(d < best[0], F.lit(i)).otherwise(best[1]))
     return best[1]
 
 
-def customer_segments(rfm: DataFrame, k: int = 4, seed: int = 11,
-                      max_rounds: int = 100) -> DataFrame:
+def customer_segments(rfm: DataFrame, k: int = 4, seed: int = 11) -> DataFrame:
     """``customer_id, segment``: ``k`` segments numbered by ascending mean spend.
 
     k-means (k-means|| start) gives the first centers; then assignment to the
-    nearest center and recomputing the means alternate until no customer moves,
-    so the result is a stable clustering with every segment non-empty. Each round
+    nearest center and recomputing the means alternate until no customer moves. A
+    customer moves only to a center that is strictly nearer, so ties cannot go on. Each round
     is one distributed pass; only the ``k`` centers reach the driver.
     """
     feats = segment_features(rfm).persist()
@@ -190,16 +193,19 @@ def customer_segments(rfm: DataFrame, k: int = 4, seed: int = 11,
             assembler.transform(feats))
         centers = [list(map(float, c)) for c in km.clusterCenters()]
         assigned = feats.withColumn("segment", _nearest(centers)).checkpoint()
-        for _ in range(max_rounds):
+        moved = 1
+        while moved:
             means = {r["segment"]: [r[f] for f in SEGMENT_FEATURES] for r in
                      assigned.groupBy("segment").agg(*[F.avg(f).alias(f)
                                                        for f in SEGMENT_FEATURES]).collect()}
             centers = [means.get(i, centers[i]) for i in range(len(centers))]
-            moved_to = assigned.withColumn("_next", _nearest(centers)).checkpoint()
+            far = F.array(*[_distance(c) for c in centers])
+            nearest = _nearest(centers)
+            moved_to = assigned.withColumn("_next", F.when(
+                F.get(far, nearest) < F.get(far, F.col("segment")), nearest)
+                .otherwise(F.col("segment"))).checkpoint()
             moved = moved_to.where(F.col("_next") != F.col("segment")).limit(1).count()
             assigned = moved_to.withColumn("segment", F.col("_next")).drop("_next")
-            if moved == 0:
-                break
         order = (assigned.groupBy("segment").agg(F.avg(F.col("monetary").cast("double"))
                                                  .alias("_spend"))
                  .orderBy("_spend", "segment").collect())

@@ -140,11 +140,17 @@ def price_mismatches(lines: DataFrame, products: DataFrame,
 def product_price_drift(lines: DataFrame, products: DataFrame,
                         tolerance: Decimal = PRICE_TOLERANCE) -> DataFrame:
     """Per product with a mismatch: all lines, mismatched lines, largest diff, share."""
+    # Lines are counted per product and sale price before they meet the catalog, so a
+    # product on a large share of all lines is a few rows in the join.
+    diff = F.abs(F.col("unit_price_at_sale") - F.col("unit_price")).cast(money.PRICE_DIFF)
     off = F.col("diff") > F.lit(tolerance)
-    per_product = (_priced_lines(lines, products)
+    per_product = (line_amounts(lines)
+                   .groupBy("product_id", "unit_price_at_sale").agg(F.count(F.lit(1)).alias("_n"))
+                   .join(products.select("product_id", "unit_price"), "product_id")
+                   .withColumn("diff", diff)
                    .groupBy("product_id")
-                   .agg(F.count(F.lit(1)).alias("lines"),
-                        count_where(off).alias("mismatched_lines"),
+                   .agg(F.sum("_n").alias("lines"),
+                        F.sum(F.when(off, F.col("_n")).otherwise(0)).alias("mismatched_lines"),
                         F.max(F.when(off, F.col("diff"))).alias("max_diff")))
     return (per_product.where(F.col("mismatched_lines") > 0)
             .withColumn("mismatch_share", ratio("mismatched_lines", "lines")))
@@ -300,14 +306,14 @@ def unmatched_payments(payments: DataFrame, orders: DataFrame,
 def employee_scorecard(staff: DataFrame, ledger: DataFrame) -> DataFrame:
     """Per known staff member: orders, revenue, on-time and full-payment rates."""
     n = F.count(F.lit(1))
-    return (ledger.join(staff.select("employee_id"), "employee_id", "left_semi")
-            .groupBy("employee_id")
+    return (ledger.groupBy("employee_id")
             .agg(n.alias("orders_count"),
                  money.exact_sum("order_total").alias("revenue"),
                  ratio(F.sum("on_time"), count_where(F.col("required_date").isNotNull()))
                  .alias("on_time_ship_rate"),
                  ratio(count_where(F.col("paid_status") == "paid"), n)
-                 .alias("full_payment_rate")))
+                 .alias("full_payment_rate"))
+            .join(staff.select("employee_id"), "employee_id", "left_semi"))
 
 
 # Status names (trimmed, any case) that say an order has not left the warehouse

@@ -75,11 +75,6 @@ class Tables:
     def get(self, name: str) -> DataFrame:
         return self[name]
 
-    def with_frames(self, **frames: DataFrame) -> "Tables":
-        merged = dict(self._frames)
-        merged.update(frames)
-        return Tables(self.spark, self.location, merged, self.validate)
-
 
 def read_tables(spark: SparkSession, location: str) -> Tables:
     return Tables(spark, location)

@@ -46,6 +46,12 @@ def stream_payment_totals(spark: SparkSession, source: str, result_path: str,
     run_to_end(query)
 
 
+def hour_start(column: str):
+    """The start of a zoneless timestamp's hour, still without a zone."""
+    return F.col(column) - F.make_dt_interval(
+        F.lit(0), F.lit(0), F.minute(column), F.date_part(F.lit("SECOND"), F.col(column)))
+
+
 def stream_hourly_windows(spark: SparkSession, source: str, result_path: str,
                           checkpoint: str, max_files_per_trigger: int | None = None,
                           lateness: str = "1 hour") -> None:
@@ -59,7 +65,7 @@ def stream_hourly_windows(spark: SparkSession, source: str, result_path: str,
     windows = (stream.withColumn("_event", utc_instant("paid_at"))
                .withWatermark("_event", lateness)
                .groupBy(F.window("_event", "1 hour"), "payment_method_id")
-               .agg(F.min(F.date_trunc("hour", "paid_at")).alias("window_start"),
+               .agg(F.min(hour_start("paid_at")).alias("window_start"),
                     F.count(F.lit(1)).alias("payments"),
                     F.sum("amount").cast(money.PAID).alias("amount"))
                .select("window_start", "payment_method_id", "payments", "amount"))
