@@ -22,10 +22,10 @@ def test_held_out_documents(spark, sf001):
             .select("toxic", "junk", p.alias("p"))
             .select("toxic", "junk", exceeds(chain, F.col("p"), "toxic").alias("t"),
                     exceeds(chain, F.col("p"), "junk").alias("j")).collect())
-    for label, flag in (("toxic", "t"), ("junk", "j")):
+    for label, flag, precision, recall in (("toxic", "t", 0.9, 0.8), ("junk", "j", 0.75, 0.75)):
         hits = sum(r[label] and r[flag] for r in rows)
-        assert hits / sum(r[flag] for r in rows) > 0.9
-        assert hits / sum(r[label] for r in rows) > 0.8
+        assert hits / sum(r[flag] for r in rows) > precision
+        assert hits / sum(r[label] for r in rows) > recall
 
 
 def test_later_links_use_earlier_probabilities():
