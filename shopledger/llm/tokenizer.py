@@ -1,20 +1,16 @@
 """Token ids of whole texts, as columns of a DataFrame.
 
 Two kinds of vocabulary file are read: byte-level ranks (``*.tiktoken``), and the
-json files of the tokenizers library whose normaliser drops white space. Texts of
-the second kind are encoded once per distinct word: such a vocabulary always
-separates words at white space, so the ids of a text are those of its words.
+json files of the tokenizers library that mark the ends of words and drop white space.
 """
 
 from __future__ import annotations
 
 import base64
 import os
-import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
-from unicodedata import normalize
+from unicodedata import category, normalize
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +26,6 @@ SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S
 END_OF_TEXT = "<|endoftext|>"
 
 BYTES_AT_ONCE = 1 << 23
-WORDS_KEPT = 1_000_000
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -55,72 +50,95 @@ class ByteEncoder:
             yield self.encoding.encode_to_numpy(text.as_py() or "", allowed_special="all")
 
 
+def _bytes_by_letter() -> dict[str, int]:
+    """The byte behind each letter of a byte-level vocabulary in json: printable Latin-1
+    characters stand for themselves, and those from U+0100 on for the other bytes in order."""
+    shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = sorted(set(range(256)) - set(shown))
+    return dict(zip(map(chr, [*shown, *range(0x100, 0x100 + len(hidden))]), shown + hidden,
+                    strict=True))
+
+
 class WordEncoder:
-    """Word-level BPE that ignores case and white space, with a table of known words.
+    """Word-level BPE that ignores case and white space, from a json file whose merges
+    are numbered in order.
 
-    The table is emptied once it holds ``kept`` words, which bounds its memory.
+    Letters merge by the numbers of their tokens. A space stands for the mark that ends
+    a word, since no word holds one: texts get one space after each word and none
+    elsewhere. Texts that name a special token, or hold characters that Python's Unicode
+    tables don't know, go through the tokenizers library.
     """
 
-    # Letters never merge with other characters, but for contractions and the one
-    # capital whose lower case adds a mark.
-    RUNS = re.compile(r"[^\W_]+|(?:[^\w]|_)+")
+    END = "</w>"
+    SPACE, LETTER, NUMBER, OTHER, UNKNOWN = range(5)
+    LAST_LETTER = 0x323AF  # all code points after it count as unknown
 
-    def __init__(self, path: str, kept: int = WORDS_KEPT):
-        from tokenizers import Tokenizer, normalizers, pre_tokenizers
+    def __init__(self, path: str):
+        import tiktoken
+        from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        # The same vocabulary for runs of letters, in which nothing is left to split.
-        self.letters = Tokenizer.from_file(path)
-        self.letters.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False,
-                                                              use_regex=False)
-        self.letters.normalizer = normalizers.Sequence([normalizers.NFC(),
-                                                        normalizers.Lowercase()])
-        self.kept = kept
-        self._clear()
-
-    def _clear(self) -> None:
-        self.codes: dict[str, int] = {}
-        self.ids, self.starts = np.empty(0, np.uint32), np.zeros(1, np.int64)
-
-    def _word_ids(self, words: list[str]) -> list[list[int]]:
-        whole = ["'", "\u0130", *self.special]
-        words = [normalize("NFC", w) for w in words]
-        runs = [[w] if any(s in w for s in whole) else self.RUNS.findall(w) for w in words]
-        known: dict[str, list[int]] = dict.fromkeys(chain.from_iterable(runs))
-        plain = [r for r in known if r.lower().isalpha()]
-        for encoder, part in ((self.letters, plain),
-                              (self.tokenizer, list(known.keys() - set(plain)))):
-            found = encoder.encode_batch_fast(part, add_special_tokens=False)
-            known.update(zip(part, (e.ids for e in found), strict=True))
-        return [known[r[0]] if len(r) == 1 else [i for x in r for i in known[x]] for r in runs]
-
-    def _learn(self, words: list[str]) -> np.ndarray:
-        """The codes of distinct words, new ones being added to the table."""
-        if len(self.codes) > self.kept:
-            self._clear()
-        new = [w for w in words if w not in self.codes]
-        rows = self._word_ids(new)
-        sizes = np.fromiter(map(len, rows), np.int64, len(rows))
-        self.codes.update(zip(new, range(len(self.codes), len(self.codes) + len(new)),
-                              strict=True))
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(rows), np.uint32,
-                                                         int(sizes.sum()))])
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
-        return np.fromiter(map(self.codes.__getitem__, words), np.int64, len(words))
+        byte_of = _bytes_by_letter()
+        ranks = {}
+        for token, rank in self.tokenizer.get_vocab(with_added_tokens=False).items():
+            word = token.removesuffix(self.END)
+            ranks[bytes(map(byte_of.__getitem__, word)) + b" " * (word != token)] = rank
+        self.encoding = tiktoken.Encoding(os.path.basename(path), pat_str="[^ ]+ ",
+                                          mergeable_ranks=ranks, special_tokens={})
+        self.kinds = np.full(0x110000, self.UNKNOWN, np.uint8)
+        self.kinds[:self.LAST_LETTER + 1] = [self._kind(chr(i))
+                                             for i in range(self.LAST_LETTER + 1)]
+
+    def _kind(self, letter: str) -> int:
+        if letter in "\t\n\v\f\r\x85":
+            return self.SPACE
+        group = category(letter)
+        if group == "Cn":
+            return self.UNKNOWN
+        return {"Z": self.SPACE, "L": self.LETTER, "N": self.NUMBER}.get(group[0], self.OTHER)
+
+    def _spaced(self, text: str) -> str | None:
+        """The words of a text in lower case, a space after each; None for a text with
+        unknown characters.
+
+        A word is a run of letters, one digit, a run of other characters, or one of the
+        endings 's 't 'm 'd 're 've 'll.
+        """
+        # A capital sigma has one lower case here, also at the end of a word.
+        text = normalize("NFC", text).replace("\u03a3", "\u03c3").lower()
+        letters = np.frombuffer((text + "\n\n\n").encode("utf-32-le"), "<u4")
+        kinds = self.kinds[letters]
+        if kinds.max() == self.UNKNOWN:
+            return None
+        first = kinds == self.NUMBER
+        first[0] = True
+        first[1:] |= kinds[1:] != kinds[:-1]
+        marks = np.flatnonzero(first & (letters == ord("'")))
+        after, second = letters[marks + 1], letters[marks + 2]
+        for ending in ("s", "t", "m", "d", "re", "ve", "ll"):
+            found = after == ord(ending[0])
+            if len(ending) == 2:
+                found &= second == ord(ending[1])
+            first[marks[found] + 1] = False
+            first[marks[found] + 1 + len(ending)] = True
+        kept = kinds != self.SPACE
+        words_begun = np.cumsum((first & kept)[kept])
+        spaced = np.full(len(words_begun) + (words_begun[-1] if len(words_begun) else 0),
+                         ord(" "), "<u4")
+        spaced[np.arange(len(words_begun)) + words_begun - 1] = letters[kept]
+        return spaced.tobytes().decode("utf-32-le")
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        split = pc.split_pattern(pc.ascii_lower(texts.fill_null("")), " ")
-        words = split.flatten().dictionary_encode()
-        codes = self._learn(words.dictionary.to_pylist())[words.indices.to_numpy()]
-        sizes = self.starts[codes + 1] - self.starts[codes]
-        ends = np.cumsum(sizes)
-        places = np.repeat(self.starts[codes] - (ends - sizes), sizes)
-        places += np.arange(len(places))
-        last_word = np.cumsum(pc.list_value_length(split).to_numpy())
-        bounds = np.concatenate([[0], ends])[last_word]
-        return iter(np.split(self.ids[places], bounds[:-1]))
+        for text in texts:
+            text = text.as_py() or ""
+            special = any(name in text for name in self.special)
+            spaced = None if special else self._spaced(text)
+            if spaced is None:
+                yield np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+            else:
+                yield self.encoding.encode_to_numpy(spaced)
 
 
 @lru_cache(maxsize=2)

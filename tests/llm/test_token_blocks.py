@@ -11,7 +11,7 @@ from shopledger.llm.token_blocks import pack_blocks, read_blocks, unpack_blocks,
 from shopledger.llm.tokenizer import WORD_BPE, WordEncoder, tokenized, vocabulary_file
 from tests.llm.cases import documents, ordered, read
 
-LETTERS = "ab AB  \n\t'sxé́̀ſΣ1 2.,!#<|>　\x85\x1c\x1f\xa0日K​\0İ²½٣_"
+LETTERS = "ab AB re ve ll md\u1c89\U000e0041 \n\t'sxé́̀ſΣ1 2.,!#<|>　\x85\x1c\x1f\xa0日K​\0İ²½٣_"
 
 
 @given(st.lists(st.integers(0, 2 ** 32 - 1) | st.integers(0, 900), max_size=700))
@@ -34,7 +34,7 @@ def test_words_are_encoded_as_in_the_whole_text(texts):
     assert [x.tolist() for x in encoder.encode(pa.array(texts))] == [e.ids for e in want]
 
 
-test_words_are_encoded_as_in_the_whole_text.encoder = WordEncoder(vocabulary_file(WORD_BPE), 100)
+test_words_are_encoded_as_in_the_whole_text.encoder = WordEncoder(vocabulary_file(WORD_BPE))
 
 
 @pytest.mark.parametrize("tables", ["odd", "sf0001"])
