@@ -10,6 +10,7 @@ import base64
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from unicodedata import category, normalize
 
 import numpy as np
@@ -26,6 +27,7 @@ SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S
 END_OF_TEXT = "<|endoftext|>"
 
 BYTES_AT_ONCE = 1 << 23
+WORDS_KEPT = 1_000_000
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -64,16 +66,17 @@ class WordEncoder:
     are numbered in order.
 
     Letters merge by the numbers of their tokens. A space stands for the mark that ends
-    a word, since no word holds one: texts get one space after each word and none
-    elsewhere. Texts that name a special token, or hold characters that Python's Unicode
-    tables don't know, go through the tokenizers library.
+    a word, since no word holds one. What stands between spaces is encoded once and kept
+    in a table, which is emptied once it holds ``kept`` entries. Batches that bring a
+    special token, or characters that Python's Unicode tables don't know, go through the
+    tokenizers library.
     """
 
     END = "</w>"
-    SPACE, LETTER, NUMBER, OTHER, UNKNOWN = range(5)
+    SPACE, LETTER, NUMBER, OTHER, LINE_BREAK, UNKNOWN = range(6)
     LAST_LETTER = 0x323AF  # all code points after it count as unknown
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, kept: int = WORDS_KEPT):
         import tiktoken
         from tokenizers import Tokenizer
 
@@ -87,12 +90,21 @@ class WordEncoder:
             ranks[bytes(map(byte_of.__getitem__, word)) + b" " * (word != token)] = rank
         self.encoding = tiktoken.Encoding(os.path.basename(path), pat_str="[^ ]+ ",
                                           mergeable_ranks=ranks, special_tokens={})
+        self.line_break = ranks[b"\n "]
+        self.kept = kept
+        self._clear()
         self.kinds = np.full(0x110000, self.UNKNOWN, np.uint8)
         self.kinds[:self.LAST_LETTER + 1] = [self._kind(chr(i))
                                              for i in range(self.LAST_LETTER + 1)]
 
+        self.kinds[ord("\n")] = self.LINE_BREAK
+
+    def _clear(self) -> None:
+        self.codes: dict[str, int] = {}
+        self.ids, self.starts = np.empty(0, np.uint32), np.zeros(1, np.int64)
+
     def _kind(self, letter: str) -> int:
-        if letter in "\t\n\v\f\r\x85":
+        if letter in "\t\v\f\r\x85":
             return self.SPACE
         group = category(letter)
         if group == "Cn":
@@ -103,16 +115,16 @@ class WordEncoder:
         """The words of a text in lower case, a space after each; None for a text with
         unknown characters.
 
-        A word is a run of letters, one digit, a run of other characters, or one of the
-        endings 's 't 'm 'd 're 've 'll.
+        A word is a run of letters, one digit, a run of other characters, a line break, or
+        one of the endings 's 't 'm 'd 're 've 'll.
         """
         # A capital sigma has one lower case here, also at the end of a word.
         text = normalize("NFC", text).replace("\u03a3", "\u03c3").lower()
-        letters = np.frombuffer((text + "\n\n\n").encode("utf-32-le"), "<u4")
+        letters = np.frombuffer((text + "   ").encode("utf-32-le"), "<u4")
         kinds = self.kinds[letters]
         if kinds.max() == self.UNKNOWN:
             return None
-        first = kinds == self.NUMBER
+        first = (kinds == self.NUMBER) | (kinds == self.LINE_BREAK)
         first[0] = True
         first[1:] |= kinds[1:] != kinds[:-1]
         marks = np.flatnonzero(first & (letters == ord("'")))
@@ -130,15 +142,45 @@ class WordEncoder:
         spaced[np.arange(len(words_begun)) + words_begun - 1] = letters[kept]
         return spaced.tobytes().decode("utf-32-le")
 
+    def _word_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of words that hold no line break, one after another, and each one's number."""
+        joined = "\n".join([*words, ""])
+        spaced = None if any(name in joined for name in self.special) else self._spaced(joined)
+        if spaced is None:
+            rows = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+            return (np.fromiter(chain.from_iterable(rows), np.uint32),
+                    np.fromiter(map(len, rows), np.int64, len(rows)))
+        ids = self.encoding.encode_to_numpy(spaced)
+        breaks = np.flatnonzero(ids == self.line_break)
+        return ids[ids != self.line_break], np.diff(breaks, prepend=-1) - 1
+
+    def _learn(self, words: list[str]) -> np.ndarray:
+        """The codes of distinct words, new ones being added to the table."""
+        if len(self.codes) > self.kept:
+            self._clear()
+        codes = [*map(self.codes.get, words)]
+        new = [w for w, code in zip(words, codes, strict=True) if code is None]
+        if not new:
+            return np.array(codes, np.int64)
+        ids, sizes = self._word_ids(new)
+        self.codes.update(zip(new, range(len(self.codes), len(self.codes) + len(new)),
+                              strict=True))
+        self.ids = np.concatenate([self.ids, ids])
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
+        return np.fromiter(map(self.codes.__getitem__, words), np.int64, len(words))
+
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        for text in texts:
-            text = text.as_py() or ""
-            special = any(name in text for name in self.special)
-            spaced = None if special else self._spaced(text)
-            if spaced is None:
-                yield np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
-            else:
-                yield self.encoding.encode_to_numpy(spaced)
+        split = pc.split_pattern(pc.replace_substring(texts.fill_null(""), "\n", " "), " ")
+        words = split.flatten().dictionary_encode()
+        codes = self._learn(words.dictionary.to_pylist())[words.indices.to_numpy()]
+        starts = self.starts[codes]
+        sizes = self.starts[codes + 1] - starts
+        ends = np.cumsum(sizes)
+        places = np.repeat(starts - (ends - sizes), sizes)
+        places += np.arange(len(places))
+        last_word = np.cumsum(pc.list_value_length(split).to_numpy())
+        bounds = np.concatenate([[0], ends])[last_word]
+        return iter(np.split(self.ids[places], bounds[:-1]))
 
 
 @lru_cache(maxsize=2)
