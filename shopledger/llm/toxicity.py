@@ -18,10 +18,10 @@ WORD = re.compile(r"[^\W\d_]+|[^\w\s]+")  # runs of letters, and runs of marks
 FEATURES = 3000
 PENALTY = 1e-3
 FOLDS = 3
-WORDS_KEPT = 500_000
+WORDS_KEPT = 100_000
 
 # What a worker process knows of words, kept from task to task for the latest chain.
-_known_words: dict[str, dict[str, list[int]]] = {}
+_known_words: dict[str, dict[str, tuple[int, ...]]] = {}
 
 
 def word_features(word: str) -> list[int]:
@@ -72,7 +72,7 @@ class Chain:
         for word in set(WORD.findall(text.lower())):
             used = known.get(word)
             if used is None:
-                used = known[word] = [f for f in word_features(word) if f in self.features]
+                used = known[word] = tuple(f for f in word_features(word) if f in self.features)
             if used:
                 found.update(used)
         earlier = np.empty(0)
