@@ -24,6 +24,16 @@ def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, nearest: int) -> np.
     return np.take_along_axis(top, order, axis=1).astype(np.int32)
 
 
+def far_apart(vectors: np.ndarray, count: int, cosine: float = 0.8) -> np.ndarray:
+    """The first ``count`` unit vectors whose cosine with all chosen before is below ``cosine``."""
+    chosen, free = [], np.ones(len(vectors), bool)
+    while len(chosen) < count and free.any():
+        chosen.append(int(free.argmax()))
+        free &= vectors @ vectors[chosen[-1]] < cosine
+        free[chosen[-1]] = False
+    return vectors[chosen]
+
+
 def first_shared(a: np.ndarray, b: np.ndarray, pivots: int) -> tuple[np.ndarray, np.ndarray]:
     """For rows of ascending pivots, how many each pair shares, and the list in which
     the pair is counted: that of the two smallest shared pivots."""
@@ -45,8 +55,9 @@ def near_duplicate_vectors(embeddings: DataFrame, *, cosine: float = 0.95, pivot
     vectors are candidates if they share two pivots or more, and linked if their cosine
     in double precision is ``cosine`` or more. ``n_links`` counts the other rows linked
     directly, ``component_id`` is the smallest id reachable, and ``kept`` marks the row
-    that has it. The pivots are at most ``pivots`` vectors, chosen by hash; every
-    vector is indexed.
+    that has it. The pivots are at most ``pivots`` vectors of each length, drawn by hash
+    and far apart: with many pivots inside one large group, its members would be near
+    different ones and not meet. Every vector is indexed.
 
     Equal vectors are compared once, whatever their number. A vector that is null or zero,
     or has a null or non-finite component, links with nothing. Vectors of different
@@ -59,11 +70,12 @@ def near_duplicate_vectors(embeddings: DataFrame, *, cosine: float = 0.95, pivot
                .groupBy("embedding").agg(F.count(F.lit(1)).alias("copies"),
                                          F.min("vec_id").alias("first"))
                .withColumn("item", F.monotonically_increasing_id()).checkpoint())
-    sample = (classes.orderBy(F.xxhash64("embedding"), "item").limit(pivots)
-              .select("embedding").toArrow().column(0).to_pylist())
+    sample = (classes.orderBy(F.xxhash64("embedding"), "item").limit(8 * pivots)
+              .select("embedding").toArrow().column(0).combine_chunks())
+    lengths = np.asarray(sample.value_lengths())
     # One set of pivots for each length of vector that the sample has.
-    points = {n: unit(np.array([p for p in sample if len(p) == n], np.float64))
-              for n in {len(p) for p in sample}}
+    points = {n: far_apart(unit(matrix(sample.filter(pa.array(lengths == n)))), pivots)
+              for n in np.unique(lengths).tolist()}
 
     def describe(batches):
         for batch in batches:

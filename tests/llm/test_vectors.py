@@ -60,6 +60,17 @@ def test_links_of_odd_and_clustered_vectors(spark):
     assert near_duplicate_vectors(vectors(spark, [])).count() == 0
 
 
+def test_links_within_a_large_group(spark):
+    random = np.random.default_rng(3)
+    rows = random.normal(size=(3000, 64))
+    rows[:1000] = rows[0] + random.normal(size=(1000, 64)) * 0.2
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    want = (unit @ unit.T >= 0.95).sum() - len(rows)
+    found = near_duplicate_vectors(vectors(spark, [*enumerate(rows.tolist())])).collect()
+    assert want > 500_000
+    assert 0.95 * want <= sum(r.n_links for r in found) <= want
+
+
 @pytest.mark.parametrize("tables", ["odd", "sf0001"])
 def test_recall_over_whole_tables(spark, request, tables):
     location = request.getfixturevalue(tables)
