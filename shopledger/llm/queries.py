@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopledger.llm import (chat, line_chunks, nearest, packing, pieces, secret_scan, simhash,
-                            token_blocks, toxicity, vector_links)
+from shopledger.llm import (chat, contamination, filter_audit, line_chunks, nearest, packing,
+                            pieces, secret_scan, simhash, token_blocks, toxicity, vector_links)
 from shopledger.llm.tokenizer import BYTE_RANKS, WORD_BPE, tokenized, vocabulary_file
 from shopledger.session import run_dir, shared_dir
 from shopledger.sources.tables import table_path
@@ -117,3 +117,32 @@ def toxic_documents(spark: SparkSession, location: str) -> DataFrame:
             .select("doc_id", toxicity.chain_probabilities(chain, F.col("text")).alias("p"))
             .select("doc_id", *[F.col("p")[c].alias(f"p_{c}") for c in CATEGORIES],
                     toxicity.exceeds(chain, F.col("p"), "toxic").alias("toxic")))
+
+
+def filter_orders(spark: SparkSession, location: str) -> DataFrame:
+    """What five text filters remove per language, in each order they may run in.
+
+    A: under 100 words. B: under 80 % distinct words. C: over 10 % capitals. D: signs of
+    markup. E: the text of a document with a smaller id.
+    """
+    documents, folder = read(spark, location, "documents"), run_dir(spark, "filter-audit")
+    measured, conditions = filter_audit.text_conditions(documents)
+    filter_audit.store_failures(measured, dict(zip("ABCD", conditions.values(), strict=True)),
+                                folder, copies="E")
+    losses = read(spark, location, "labels").select(
+        "doc_id", (F.col("quality") == 1).cast("int").alias("good"),
+        (F.col("toxic") == 1).cast("int").alias("toxic"))
+    classes = filter_audit.failure_classes(documents, "ABCDE", folder, losses=losses,
+                                           part=F.coalesce("lang", F.lit("")))
+    return filter_audit.audit_orders(classes, "ABCDE", ["good", "toxic"])
+
+
+def contaminated_documents(spark: SparkSession, location: str) -> DataFrame:
+    """Documents with the benchmark items that they hold ten words in a row of."""
+    found = contamination.benchmark_passages(read(spark, location, "documents"),
+                                             read(spark, location, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", F.size("hit").cast("bigint").alias("n_hit"),
+        F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.size("hit") > 0).alias("contaminated"))
