@@ -182,10 +182,12 @@ def customer_change_apply(customers: DataFrame, changes: DataFrame,
     return deleted.unionByName(new_rows), update_rejects.unionByName(create_rejects)
 
 
-def customer_duplicate_clusters(customers: DataFrame) -> DataFrame:
+def customer_duplicate_clusters(customers: DataFrame, placeholders: tuple[str, ...] = ()
+                                ) -> DataFrame:
     """Customers linked through an equal email (trimmed, case- and
     accent-insensitive, non-empty, with '@') or equal phone digits (10 or more),
-    grouped transitively. Only clusters of two or more are returned.
+    grouped transitively. Only clusters of two or more are returned. Emails that equal one of
+    the ``placeholders`` once trimmed link nobody.
 
     Each email value and each phone value first becomes a group (a grouped
     aggregate, so a value shared by many rows stays cheap). Labels then spread by
@@ -197,7 +199,7 @@ def customer_duplicate_clusters(customers: DataFrame) -> DataFrame:
     phone = digits_only("phone")
     nodes = customers.select(
         "customer_id",
-        F.when(email.contains("@") & (email != ""), folded(email)).alias("_ek"),
+        F.when(email.contains("@") & ~email.isin(*placeholders), folded(email)).alias("_ek"),
         F.when(F.length(phone) >= 10, phone).alias("_pk"))
     e_group = (nodes.where(F.col("_ek").isNotNull()).groupBy("_ek")
                .agg(F.min("customer_id").alias("eg")))

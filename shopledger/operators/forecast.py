@@ -176,3 +176,42 @@ def sparse_revenue_forecast(daily: DataFrame, by: list[str] | None = None,
                     (F.lit(weight) * F.greatest(F.col("trend"), F.lit(0.0))
                      + F.lit(1.0 - weight) * F.col("last_moving_avg"))
                     .alias("predicted_revenue")))
+
+
+def forecast_backtest(filled: DataFrame, horizon: int = HORIZON, weight: float = TREND_WEIGHT
+                      ) -> DataFrame:
+    """How :func:`revenue_forecast` would have done at each past month end.
+
+    An origin is the last day of a month with ``horizon`` days of the series after it; its
+    forecast uses the days up to it alone. All origins are fitted in one pass: the sums
+    that a least-squares line needs run along the series, and each day's line follows from
+    the sums so far. Returns ``origin``, the exact ``actual`` revenue of the horizon, the
+    ``predicted`` sum, and the mean absolute error per day of the forecast and of
+    the origin's moving average alone.
+    """
+    past = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    y, n = F.col("revenue").cast("double"), F.col("n")
+    x = F.row_number().over(Window.orderBy("day")) - 1
+    fitted = (rolling_mean(filled).withColumn("x", x.cast("double"))
+              .select("day", "moving_avg", "x", (F.col("x") + 1).alias("n"),
+                      F.sum(y).over(past).alias("sy"), F.sum(F.col("x") * y).over(past).alias("sxy"),
+                      F.max("day").over(Window.partitionBy()).alias("last_day"))
+              .where((F.col("day") == F.last_day("day"))
+                     & (F.date_add("day", horizon) <= F.col("last_day"))))
+    mean_x = (n - 1) / 2
+    slope = F.when(n > 1, (F.col("sxy") - mean_x * F.col("sy")) * 12 / (n * (n * n - 1))) \
+        .otherwise(F.lit(0.0))
+    lines = (fitted.withColumn("slope", slope)
+             .withColumn("level", F.col("sy") / n - F.col("slope") * mean_x)
+             .select(F.col("day").alias("origin"), "moving_avg", "x", "slope", "level",
+                     F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("ahead")))
+    trend = F.col("level") + F.col("slope") * (F.col("x") + F.col("ahead"))
+    forecast = (F.lit(weight) * F.greatest(trend, F.lit(0.0))
+                + F.lit(1.0 - weight) * F.col("moving_avg"))
+    days = lines.select("origin", "moving_avg", forecast.alias("forecast"),
+                        F.date_add("origin", F.col("ahead")).alias("day"))
+    return (days.join(filled, "day").groupBy("origin")
+            .agg(money.exact_sum("revenue").alias("actual"),
+                 F.sum("forecast").alias("predicted"),
+                 F.avg(F.abs(y - F.col("forecast"))).alias("mean_abs_error"),
+                 F.avg(F.abs(y - F.col("moving_avg"))).alias("baseline_abs_error")))

@@ -210,18 +210,21 @@ def insert_ignore(existing: DataFrame, batch: DataFrame, key: Column,
             .drop("_nk", "_first"))
 
 
+def key_holders(table: DataFrame, column: str, id_col: str) -> DataFrame:
+    """``name, id, matches``: for each text in ``column``, ignoring case and accents, the
+    smallest id of the rows that hold it and how many do."""
+    return (table.where(F.col(column).isNotNull()).groupBy(folded(column).alias("name"))
+            .agg(F.min(id_col).alias("id"), F.count(F.lit(1)).alias("matches")))
+
+
 def resolve_keys(changes: DataFrame, customers: DataFrame) -> DataFrame:
     """Per distinct change with an email: the smallest id of the customers holding
     it (case- and accent-insensitive) and how many hold it."""
-    holders = (customers.where(F.col("email").isNotNull())
-               .groupBy(folded("email").alias("_ek"))
-               .agg(F.min("customer_id").alias("matched_customer_id"),
-                    F.count(F.lit(1)).alias("match_count")))
     distinct = changes.where(F.col("email").isNotNull()).dropDuplicates(["change_id"])
-    return (distinct.select("change_id", "email", folded("email").alias("_ek"))
-            .join(holders, "_ek", "left")
-            .select("change_id", "email", "matched_customer_id",
-                    F.coalesce("match_count", F.lit(0)).cast("bigint").alias("match_count")))
+    return (distinct.select("change_id", "email", folded("email").alias("name"))
+            .join(key_holders(customers, "email", "customer_id"), "name", "left")
+            .select("change_id", "email", F.col("id").alias("matched_customer_id"),
+                    F.coalesce("matches", F.lit(0)).cast("bigint").alias("match_count")))
 
 
 def resolve_primary_address(customers: DataFrame, addresses: DataFrame) -> DataFrame:

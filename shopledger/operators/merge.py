@@ -1,79 +1,65 @@
-"""Upserting a fresh table into a stored one by key, and idempotent appends.
+"""Upserting a fresh table into a stored one by key, without rewriting what is stored.
 
-Plain Parquet has no row-level update, so a stored table that receives upserts
-is laid out in hash buckets of its key (one folder per bucket). A merge compares
-the fresh rows with the stored ones per key, then rewrites only the buckets that
-received an insert or an update: their new contents are staged first and then
-swapped in with dynamic partition overwrite, so no job overwrites a folder it is
-reading and buckets without changes are left untouched.
+Plain Parquet has no row-level update. A stored table that receives upserts is therefore
+kept as one folder per merge, each with only the rows that this merge inserted or
+updated, and the newest row of a key is the one that counts. A small merge writes a small
+folder and leaves every file as it was. Writing what :func:`read_keyed` returns to a new
+path joins the folders into one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopledger.session import run_dir
 from shopledger.sources.files import path_exists
+from shopledger.streaming.sinks import BATCH, latest_rows, write_upserts
 
-BUCKET = "_bucket"
-DEFAULT_BUCKETS = 64
+ACTIONS = ("inserted", "updated", "unchanged")
 
 
-def _bucket_of(key: str, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+def _keys(key: str | list[str]) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
 
 
-def write_keyed(df: DataFrame, path: str, key: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Store ``df`` as a table bucketed by ``key`` (replacing what is there)."""
-    (df.withColumn(BUCKET, _bucket_of(key, buckets))
-     .repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path))
+def read_keyed(spark: SparkSession, path: str, key: str | list[str]) -> DataFrame:
+    """The current rows of a stored table, one per key."""
+    return latest_rows(spark.read.parquet(path), _keys(key))
 
 
-def read_keyed(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop(BUCKET)
-
-
-def classify_changes(stored: DataFrame, fresh: DataFrame, key: str) -> DataFrame:
+def classify_changes(stored: DataFrame, fresh: DataFrame, key: str | list[str]) -> DataFrame:
     """Each fresh row with ``_action``: 'inserted' (new key), 'updated' (some value
     differs; NULL equals NULL) or 'unchanged'."""
-    cols = [c for c in fresh.columns if c != key]
-    old = stored.select(key, F.lit(True).alias("_stored"),
+    keys = _keys(key)
+    cols = [c for c in fresh.columns if c not in keys]
+    old = stored.select(*keys, F.lit(True).alias("_stored"),
                         *[F.col(c).alias(f"_old_{c}") for c in cols])
     same = F.lit(True)
     for c in cols:
         same = same & F.col(c).eqNullSafe(F.col(f"_old_{c}"))
-    joined = fresh.join(old, key, "left")
+    joined = fresh.join(old, keys, "left")
     action = (F.when(F.col("_stored").isNull(), "inserted")
               .when(same, "unchanged").otherwise("updated"))
     return joined.select(*fresh.columns, action.alias("_action"))
 
 
-def merge_into(spark: SparkSession, path: str, fresh: DataFrame, key: str,
-               buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Upsert ``fresh`` into the bucketed table at ``path`` by ``key``; nothing is
-    deleted. Returns ``action, rows`` for inserted, updated and unchanged (0s
-    included). Merging the same rows again inserts and updates nothing."""
-    actions = spark.createDataFrame([("inserted",), ("updated",), ("unchanged",)], "action string")
-    staging = run_dir(spark, "merge-staging")
-    if not path_exists(spark, path):
-        write_keyed(fresh, path, key, buckets)
-        judged = read_keyed(spark, path).select(F.lit("inserted").alias("_action"))
+def merge_into(spark: SparkSession, path: str, fresh: DataFrame, key: str | list[str]
+               ) -> DataFrame:
+    """Upsert ``fresh`` into the table at ``path`` by ``key``, creating it when missing; nothing
+    is deleted. Returns ``action, rows`` for inserted, updated and unchanged (0s
+    included). Merging the same rows again writes nothing."""
+    if path_exists(spark, path):
+        judged = classify_changes(read_keyed(spark, path, key), fresh, key)
+        number = spark.read.parquet(path).agg(F.max(BATCH)).first()[0] + 1
     else:
-        stored = read_keyed(spark, path)
-        classify_changes(stored, fresh, key).write.mode("overwrite").parquet(f"{staging}/judged")
-        judged = spark.read.parquet(f"{staging}/judged")
-        changed = (judged.where(F.col("_action") != "unchanged").drop("_action")
-                   .withColumn(BUCKET, _bucket_of(key, buckets)))
-        if not changed.isEmpty():
-            touched = changed.select(BUCKET).distinct()
-            kept = (spark.read.parquet(path).join(touched, BUCKET, "left_semi")
-                    .join(changed.select(key), key, "left_anti"))
-            (kept.unionByName(changed).repartition(BUCKET)
-             .write.mode("overwrite").partitionBy(BUCKET).parquet(f"{staging}/buckets"))
-            (spark.read.parquet(f"{staging}/buckets").write
-             .option("partitionOverwriteMode", "dynamic")
-             .mode("overwrite").partitionBy(BUCKET).parquet(path))
+        judged, number = fresh.withColumn("_action", F.lit("inserted")), 0
+    # Judged once: the counts and the rows to write come from the same stored rows.
+    staging = run_dir(spark, "merge")
+    judged.write.parquet(staging)
+    judged = spark.read.parquet(staging)
+    write_upserts(judged.where(F.col("_action") != "unchanged").drop("_action"), number, path)
+    actions = spark.createDataFrame([(a,) for a in ACTIONS], "action string")
     counts = judged.groupBy("_action").agg(F.count(F.lit(1)).alias("n"))
     return (actions.join(counts, actions["action"] == counts["_action"], "left")
             .select("action", F.coalesce("n", F.lit(0)).cast("bigint").alias("rows")))

@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopledger.functions import money
@@ -398,3 +398,37 @@ def payment_reference_quality(payments: DataFrame, max_length: int) -> DataFrame
                  count_where(present & (ref != F.trim(ref))).alias("padded"),
                  count_where(present & (ref != F.upper(ref))).alias("lower_case"),
                  count_where(F.char_length(ref) > max_length).alias("over_length")))
+
+
+def monthly_refund_share(orders: DataFrame, lines: DataFrame, payments: DataFrame) -> DataFrame:
+    """Refunds of each month's orders as a share of what these orders brought in, and how long
+    after the order they came, in calendar days.
+
+    A refund counts in the month of its order. ``lag_p50`` and ``lag_p90`` are the smallest lags
+    that half and nine tenths of the refunds do not exceed. They are exact: refunds are
+    counted per month and lag first, so a running count over a month's distinct lags finds
+    them, however many refunds there are.
+    """
+    totals = order_totals(orders, lines).select("order_id", "order_date", "order_total")
+    revenue = (totals.groupBy(month_of("order_date").alias("month"))
+               .agg(money.exact_sum("order_total").alias("revenue")))
+    lag = F.datediff(F.to_date("paid_at"), F.to_date("order_date"))
+    lags = (payments.where(F.col("amount") < 0).join(totals, "order_id")
+            .groupBy(month_of("order_date").alias("month"), lag.alias("lag"))
+            .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount")))
+    by_lag = Window.partitionBy("month").orderBy("lag")
+    counted = lags.select("*", F.sum("n").over(by_lag).alias("so_far"),
+                          F.sum("n").over(Window.partitionBy("month")).alias("of_month"))
+
+    def reaching(percent: int) -> Column:
+        return F.min(F.when(100 * F.col("so_far") >= percent * F.col("of_month"), F.col("lag")))
+
+    refunds = counted.groupBy("month").agg(
+        F.sum("n").alias("refunds"), (-F.sum("amount")).cast(money.PAID).alias("refunded_amount"),
+        F.min("lag").alias("lag_min"), reaching(50).alias("lag_p50"), reaching(90).alias("lag_p90"),
+        F.max("lag").alias("lag_max"))
+    amount = F.coalesce("refunded_amount", money.zero_paid())
+    return revenue.join(refunds, "month", "left").select(
+        "month", "revenue", F.coalesce("refunds", F.lit(0)).cast("bigint").alias("refunds"),
+        amount.alias("refunded_amount"), ratio(amount, "revenue").alias("refund_share"),
+        "lag_min", "lag_p50", "lag_p90", "lag_max")

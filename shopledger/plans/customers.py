@@ -8,8 +8,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from shopledger.operators import customers as ops
+from shopledger.operators import customer_merge as merging
 from shopledger.operators import integrity
 from shopledger.operators import trust
+from shopledger.operators.merge import merge_into, read_keyed
 from shopledger.plans.common_sql import LEDGER_CTE
 from shopledger.session import run_dir, shared_dir
 from shopledger.sources.tables import read_tables
@@ -81,10 +83,20 @@ def customer_360(spark: SparkSession, location: str) -> DataFrame:
     return ops.customer_360(t["shopper"], primary, ledger, t["shopper_note"])
 
 
-def customer_history_scd2(spark: SparkSession, location: str) -> DataFrame:
-    shared_dir(spark)
-    t = read_tables(spark, location)
-    return ops.customer_history_scd2(t["shopper"], t["shopper_change"])
+def customer_merge(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
+    """Duplicate customers merged, with their addresses, orders and notes moved."""
+    return merging.write_merged(spark, read_tables(spark, location),
+                                out or run_dir(spark, "customer-merge"))
+
+
+def customer_history_scd2(spark: SparkSession, location: str, out: str | None = None
+                          ) -> DataFrame:
+    """The stored history of names and emails, brought up to date with the change feed: new
+    versions are added and the ones before them closed. The same feed adds none."""
+    out = out or run_dir(spark, "customer-history")
+    t, key = read_tables(spark, location), ["customer_id", "version"]
+    merge_into(spark, out, ops.customer_history_scd2(t["shopper"], t["shopper_change"]), key)
+    return read_keyed(spark, out, key)
 
 
 def _fold(column: str) -> str:
@@ -205,6 +217,26 @@ clusters AS (
 )
 SELECT customer_id, cluster_id, CAST(size AS BIGINT) AS cluster_size FROM clusters"""
 
+CUSTOMER_MERGE_SQL = CUSTOMER_DUPLICATE_CLUSTERS_SQL.replace(
+    "trim(email) <> ''", "trim(email) <> '@'").replace(
+    "SELECT customer_id, cluster_id, CAST(size AS BIGINT) AS cluster_size FROM clusters", "") + """,
+named AS (
+  SELECT s.*, COALESCE(cluster_id, customer_id) AS survivor
+  FROM shopper s LEFT JOIN clusters USING (customer_id)
+),
+survivors AS (
+  SELECT survivor AS customer_id, arg_min(email, customer_id) AS email,
+         arg_min(phone, customer_id) AS phone, COUNT(*) AS merged
+  FROM named GROUP BY survivor
+),
+a AS (SELECT survivor AS id, COUNT(*) AS n FROM shopper_address JOIN named USING (customer_id) GROUP BY 1),
+o AS (SELECT survivor AS id, COUNT(*) AS n FROM purchase_order JOIN named USING (customer_id) GROUP BY 1),
+nt AS (SELECT survivor AS id, COUNT(*) AS n FROM shopper_note JOIN named USING (customer_id) GROUP BY 1)
+SELECT customer_id, email, phone, merged, COALESCE(a.n, 0) AS addresses, COALESCE(o.n, 0) AS orders,
+       COALESCE(nt.n, 0) AS notes
+FROM survivors LEFT JOIN a ON a.id = customer_id LEFT JOIN o ON o.id = customer_id
+LEFT JOIN nt ON nt.id = customer_id"""
+
 CUSTOMER_360_SQL = "WITH " + LEDGER_CTE + """,
 prim AS (
   SELECT customer_id, CASE WHEN COUNT(*) = 1 THEN MIN(address_id) END AS a

@@ -126,3 +126,29 @@ SELECT product_id, CAST(last_day + h * INTERVAL 1 DAY AS DATE) AS day,
        0.5 * greatest(intercept + slope * CAST(CAST(last_day + h * INTERVAL 1 DAY AS DATE) - first_day AS DOUBLE), 0.0)
        + 0.5 * m AS predicted_revenue
 FROM stats, (SELECT unnest(range(1, 31)) AS h)"""
+
+
+def forecast_backtest(spark: SparkSession, location: str) -> DataFrame:
+    """The error that the 30-day forecast would have had at each past month end."""
+    return ops.forecast_backtest(fill_daily_gaps(spark, location))
+
+
+FORECAST_BACKTEST_SQL = "WITH " + DAILY_SALES_CTE + """,
+fits AS (
+  SELECT o.day AS origin, ANY_VALUE(o.moving_avg) AS m,
+         CASE WHEN COUNT(*) = 1 THEN 0.0
+              ELSE regr_slope(CAST(f.revenue AS DOUBLE), CAST(f.day - o.day AS DOUBLE)) END AS slope,
+         CASE WHEN COUNT(*) = 1 THEN MAX(CAST(f.revenue AS DOUBLE))
+              ELSE regr_intercept(CAST(f.revenue AS DOUBLE), CAST(f.day - o.day AS DOUBLE)) END AS at_origin
+  FROM smoothed o JOIN filled f ON f.day <= o.day
+  WHERE o.day = last_day(o.day) AND o.day + 30 <= (SELECT MAX(day) FROM filled)
+  GROUP BY 1
+),
+days AS (
+  SELECT origin, f.revenue, CAST(f.revenue AS DOUBLE) AS y, m,
+         0.5 * greatest(at_origin + slope * CAST(f.day - origin AS DOUBLE), 0.0) + 0.5 * m AS forecast
+  FROM fits JOIN filled f ON f.day > origin AND f.day <= origin + 30
+)
+SELECT origin, CAST(SUM(revenue) AS DECIMAL(38,6)) AS actual, SUM(forecast) AS predicted,
+       AVG(abs(y - forecast)) AS mean_abs_error, AVG(abs(y - m)) AS baseline_abs_error
+FROM days GROUP BY origin"""

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopledger.operators import forecast as forecast_ops
-from shopledger.operators import loading
+from shopledger.operators import loading, mart
 from shopledger.operators import sales as sales_ops
 from shopledger.operators import trust as trust_ops
 from shopledger.operators.lines import order_totals
@@ -161,6 +161,31 @@ def order_batch_load(spark: SparkSession, location: str, out: str | None = None,
     return loading.load_batch(spark, {n: t[n] for n in DATABASE_TABLES}, out, now)
 
 
+def sales_mart_build(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
+    """Build the sales warehouse: facts by month, and customer versions, products and staff."""
+    return mart.build_sales_mart(spark, read_tables(spark, location),
+                                 out or run_dir(spark, "sales-mart"))
+
+
+def _sales_mart_sql() -> str:
+    from shopledger.plans.common_sql import LINE_AMOUNTS_CTE
+    from shopledger.plans.customers import CUSTOMER_HISTORY_SCD2_SQL
+    return f"""
+WITH {LINE_AMOUNTS_CTE},
+history AS ({CUSTOMER_HISTORY_SCD2_SQL}),
+dated AS (
+  SELECT o.order_id, COALESCE(MAX(h.version) FILTER (WHERE h.valid_from <= o.order_date),
+                              MIN(h.version)) AS customer_version
+  FROM purchase_order o LEFT JOIN history h USING (customer_id) GROUP BY 1
+)
+SELECT l.order_item_id, l.order_id, CAST(o.order_date AS DATE) AS order_day, o.customer_id,
+       d.customer_version, o.employee_id, l.product_id, l.quantity, l.net
+FROM line_amounts l JOIN purchase_order o USING (order_id) JOIN dated d USING (order_id)"""
+
+
+SALES_MART_BUILD_SQL = _sales_mart_sql()
+
+
 def _count_sql(name: str, sql: str) -> str:
     return f"SELECT '{name}' AS report, CAST(COUNT(*) AS BIGINT) AS rows FROM ({sql}) q"
 

@@ -13,7 +13,7 @@ from shopledger.plans import sales as sales_plans
 from shopledger.plans import trust as trust_plans
 from shopledger.session import run_dir
 from shopledger.sources.tables import read_tables
-from shopledger.streaming import customers, payments, sales
+from shopledger.streaming import alerts, customers, payments, sales
 from shopledger.streaming.sinks import table_file_glob
 
 NOW = dt.datetime(2025, 1, 1, 0, 0, 0)
@@ -57,6 +57,15 @@ def customer_change_stream(spark: SparkSession, location: str,
     return customers.current_customers(spark, stored, f"{work}/state")
 
 
+def unpaid_order_alert_stream(spark: SparkSession, location: str) -> DataFrame:
+    """Orders that nobody has paid anything on within 14 days, watched as they stream in."""
+    work = run_dir(spark, "unpaid-orders")
+    alerts.stream_unpaid_orders(
+        spark, table_file_glob(location, "purchase_order"),
+        table_file_glob(location, "order_payment"), f"{work}/table", f"{work}/checkpoint")
+    return alerts.unpaid_orders(spark, f"{work}/table")
+
+
 PAYMENT_STREAM_INGEST_SQL = "SELECT * FROM order_payment"
 
 PAYMENT_TOTALS_STREAM_SQL = trust_plans.ORDER_PAYMENTS_SQL
@@ -69,3 +78,10 @@ SELECT date_trunc('hour', paid_at) AS window_start, payment_method_id,
 FROM order_payment GROUP BY 1, 2"""
 
 CUSTOMER_CHANGE_STREAM_SQL = customer_plans.CUSTOMER_CHANGE_APPLY_SQL
+
+UNPAID_ORDER_ALERT_STREAM_SQL = """
+SELECT order_id, customer_id, order_date, order_date + INTERVAL 14 DAY AS deadline
+FROM purchase_order o
+WHERE order_date + INTERVAL 14 DAY < (SELECT MAX(paid_at) FROM order_payment)
+  AND NOT EXISTS (SELECT 1 FROM order_payment p WHERE p.order_id = o.order_id AND p.amount > 0
+                  AND p.paid_at <= o.order_date + INTERVAL 14 DAY)"""

@@ -315,3 +315,38 @@ SELECT payment_method_id, CAST(date_trunc('month', paid_at) AS DATE) AS month,
          AS BIGINT) AS lower_case,
        CAST(COUNT(*) FILTER (WHERE length(reference) > 120) AS BIGINT) AS over_length
 FROM order_payment GROUP BY payment_method_id, month"""
+
+
+def monthly_refund_share(spark: SparkSession, location: str) -> DataFrame:
+    """Refunds per month of order, with the days from order to refund."""
+    _, o, l, p = _olp(spark, location)
+    return ops.monthly_refund_share(o, l, p)
+
+
+MONTHLY_REFUND_SHARE_SQL = "WITH " + ORDER_TOTALS_CTE + """,
+months AS (
+  SELECT CAST(date_trunc('month', order_date) AS DATE) AS month,
+         CAST(SUM(order_total) AS DECIMAL(38,6)) AS revenue
+  FROM order_totals GROUP BY 1
+),
+refunds AS (
+  SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, amount,
+         CAST(date_diff('day', CAST(order_date AS DATE), CAST(paid_at AS DATE)) AS INTEGER) AS lag
+  FROM order_payment JOIN order_totals USING (order_id) WHERE amount < 0
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY month ORDER BY lag) AS place,
+         COUNT(*) OVER (PARTITION BY month) AS n
+  FROM refunds
+),
+shares AS (
+  SELECT month, COUNT(*) AS refunds, -SUM(amount) AS refunded, MIN(lag) AS lag_min,
+         MIN(lag) FILTER (WHERE 100 * place >= 50 * n) AS lag_p50,
+         MIN(lag) FILTER (WHERE 100 * place >= 90 * n) AS lag_p90, MAX(lag) AS lag_max
+  FROM ranked GROUP BY month
+)
+SELECT month, revenue, COALESCE(refunds, 0) AS refunds,
+       CAST(COALESCE(refunded, 0) AS DECIMAL(20,2)) AS refunded_amount,
+       CASE WHEN revenue > 0 THEN CAST(COALESCE(refunded, 0) AS DOUBLE) / CAST(revenue AS DOUBLE)
+       END AS refund_share, lag_min, lag_p50, lag_p90, lag_max
+FROM months LEFT JOIN shares USING (month)"""

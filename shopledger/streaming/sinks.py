@@ -46,10 +46,12 @@ def write_upserts(batch: DataFrame, batch_id: int, path: str) -> None:
 
 
 def read_latest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame | None:
-    """The current table of an upsert log: the row of the highest batch per key."""
-    if not path_exists(spark, path):
-        return None
-    log = spark.read.parquet(path)
+    """The current table of an upsert log."""
+    return latest_rows(spark.read.parquet(path), keys) if path_exists(spark, path) else None
+
+
+def latest_rows(log: DataFrame, keys: list[str]) -> DataFrame:
+    """The row of the highest batch per key."""
     values = [c for c in log.columns if c not in keys and c != BATCH]
     return (log.groupBy(*keys)
             .agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_v"))

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from shopledger.operators import customers as ops
+from shopledger.operators.merge import merge_into, read_keyed
 from shopledger.plans.customers import CUSTOMER_HISTORY_SCD2_SQL
 from shopledger.schema import spec
 from shopledger.sources.tables import read_tables
@@ -70,3 +71,17 @@ def test_hot_customer_across_many_blocks(spark):
     table, _ = ops.customer_update(customers, changes)
     for r in table.collect():
         assert (r.first_name, r.last_name, r.email) == current[r.customer_id][2:5]
+
+
+def test_stored_history_closes_versions_and_takes_a_feed_once(spark, sf001, scratch):
+    t, key, path = read_tables(spark, sf001), ["customer_id", "version"], f"{scratch}/history"
+    early = t["shopper_change"].where("seq % 1000 < 500")
+    first = ops.customer_history_scd2(t["shopper"], early)
+    merge_into(spark, path, first, key)
+    for changes, more in ((early, False), (t["shopper_change"].where("seq >= 0"), True)):
+        history = ops.customer_history_scd2(t["shopper"], changes)
+        counts = {r.action: r.rows for r in merge_into(spark, path, history, key).collect()}
+        assert (counts["inserted"] > 0) == (counts["updated"] > 0) == more
+        stored = read_keyed(spark, path, key)
+        assert stored.exceptAll(history.select(*stored.columns)).count() == 0
+        assert stored.where("is_current").count() == t["shopper"].count()

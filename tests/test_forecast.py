@@ -68,3 +68,23 @@ def test_moving_average_of_nine_days(spark):
     assert got == [200, 100, 113.363333, 91.589676, 73.271741, 61.059784, 52.336958,
                    23.765529, 24.908386]
     assert filled.agg(F.sum("revenue")).first()[0] == Decimal("374.358705")
+
+
+def test_backtest_sees_only_the_past(spark):
+    values = [(i * 37) % 101 for i in range(150)]
+    whole = {r.origin: r for r in forecast.forecast_backtest(
+        forecast.fill_daily_gaps(_series(spark, values).drop("k"))).collect()}
+    assert sorted(whole) == [dt.date(2024, 3, 31), dt.date(2024, 4, 30), dt.date(2024, 5, 31),
+                             dt.date(2024, 6, 30)][:len(whole)] and len(whole) >= 3
+    for origin, row in whole.items():
+        until = (origin - D0).days + 1
+        past = forecast.fill_daily_gaps(_series(spark, values[:until]).drop("k"))
+        days = [r.predicted_revenue for r in
+                forecast.revenue_forecast(past).orderBy("day").collect()]
+        after = values[until:until + 30]
+        assert row.predicted == pytest.approx(sum(days))
+        assert row.actual == sum(after)
+        assert row.mean_abs_error == pytest.approx(
+            sum(abs(a - b) for a, b in zip(after, days, strict=True)) / 30)
+    short = forecast.fill_daily_gaps(_series(spark, [1] * 40).drop("k"))
+    assert forecast.forecast_backtest(short).count() == 0

@@ -5,10 +5,11 @@ import inspect
 
 import pytest
 
-from shopledger.plans import analytics, customers, forecast, integrity, jobs, sales, streams, trust
+from shopledger.plans import (accounts, analytics, customers, forecast, integrity, jobs, sales,
+                              streams, trust)
 from tests.compare import assert_same_rows
 
-MODULES = [sales, trust, forecast, integrity, customers, analytics, jobs, streams]
+MODULES = [sales, trust, forecast, integrity, customers, analytics, jobs, streams, accounts]
 
 
 def _cases():

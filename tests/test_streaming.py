@@ -15,7 +15,8 @@ from shopledger.operators import customers as customer_ops
 from shopledger.operators import sales as sales_ops
 from shopledger.operators import trust as trust_ops
 from shopledger.sources.tables import read_tables
-from shopledger.streaming import customers, payments, sales
+from shopledger.plans import streams
+from shopledger.streaming import alerts, customers, payments, sales
 
 NOW = dt.datetime(2025, 1, 1)
 
@@ -107,3 +108,25 @@ def test_customer_change_stream_matches_batch_out_of_order(spark, sf001, scratch
     assert _same(got.where(~old).select(*by_email), expected.where(~old).select(*by_email))
     ids = [r.customer_id for r in got.where(~old).collect()]
     assert len(ids) == len(set(ids))
+
+
+def test_unpaid_orders_whatever_the_arrival(spark, sf001, scratch):
+    """Each order's rows arrive before or after its payments, in several batches and two runs."""
+    t = read_tables(spark, sf001)
+    expected = streams.unpaid_order_alert_stream(spark, sf001)
+    assert 0 < expected.count() < t["purchase_order"].count()
+    for orders_last in (False, True):
+        work = f"{scratch}/{orders_last}"
+        folders = [f"{work}/orders", f"{work}/payments"]
+        for folder in folders:
+            os.makedirs(folder)
+        files = [_slices(sf001, "purchase_order", 4, folders[0], reverse=orders_last),
+                 _slices(sf001, "order_payment", 4, folders[1], reverse=not orders_last)]
+        order = [*files[1], *files[0]] if orders_last else [*files[0][:3], *files[1], files[0][3]]
+        _run_in_two_phases(order, lambda: alerts.stream_unpaid_orders(
+            spark, *folders, f"{work}/table", f"{work}/ck", max_files_per_trigger=1))
+        assert _same(alerts.unpaid_orders(spark, f"{work}/table"), expected)
+        # An alert is raised again only if it was withdrawn in between.
+        log = spark.read.parquet(f"{work}/table/alerts").groupBy("order_id").agg(
+            F.sum(F.when(F.col("open"), 1).otherwise(-1)).alias("n"))
+        assert {r.n for r in log.collect()} <= {0, 1}
