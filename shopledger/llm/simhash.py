@@ -176,5 +176,7 @@ def without_near_duplicates(documents: DataFrame, **options) -> DataFrame:
     row = {"_id": F.coalesce(F.col(id_col).cast("bigint"), F.lit(0)),
            "_none": F.col(id_col).isNull(),
            "_hash": F.xxhash64(F.coalesce(F.col(text_col).cast("string"), F.lit("")))}
-    return (documents.withColumns(row).join(kept, list(row), "left_semi")
-            .dropDuplicates(list(row)).select(*documents.columns))
+    # The caller's columns stay apart from the keys in a struct, whatever their names.
+    columns = F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row")
+    return (documents.select(columns, *[c.alias(n) for n, c in row.items()])
+            .join(kept, list(row), "left_semi").dropDuplicates(list(row)).select("row.*"))

@@ -26,8 +26,9 @@ WORD_BPE = "word_bpe_49k.json"
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 END_OF_TEXT = "<|endoftext|>"
 
-BYTES_AT_ONCE = 1 << 23
-WORDS_KEPT = 1_000_000
+BYTES_AT_ONCE = 1 << 20
+BYTES_KEPT = 1 << 25  # of known words, as a Python table holds them
+WORD_BYTES = 150  # that a known word takes besides its letters
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -67,7 +68,7 @@ class WordEncoder:
 
     Letters merge by the numbers of their tokens. A space stands for the mark that ends
     a word, since no word holds one. What stands between spaces is encoded once and kept
-    in a table, which is emptied once it holds ``kept`` entries. Batches that bring a
+    in a table, which is emptied once it takes about ``kept`` bytes. Batches that bring a
     special token, or characters that Python's Unicode tables don't know, go through the
     tokenizers library.
     """
@@ -76,7 +77,7 @@ class WordEncoder:
     SPACE, LETTER, NUMBER, OTHER, LINE_BREAK, UNKNOWN = range(6)
     LAST_LETTER = 0x323AF  # all code points after it count as unknown
 
-    def __init__(self, path: str, kept: int = WORDS_KEPT):
+    def __init__(self, path: str, kept: int = BYTES_KEPT):
         import tiktoken
         from tokenizers import Tokenizer
 
@@ -101,6 +102,7 @@ class WordEncoder:
 
     def _clear(self) -> None:
         self.codes: dict[str, int] = {}
+        self.held = 0
         self.ids, self.starts = np.empty(0, np.uint32), np.zeros(1, np.int64)
 
     def _kind(self, letter: str) -> int:
@@ -156,13 +158,12 @@ class WordEncoder:
 
     def _learn(self, words: list[str]) -> np.ndarray:
         """The codes of distinct words, new ones being added to the table."""
-        if len(self.codes) > self.kept:
-            self._clear()
         codes = [*map(self.codes.get, words)]
         new = [w for w, code in zip(words, codes, strict=True) if code is None]
         if not new:
             return np.array(codes, np.int64)
         ids, sizes = self._word_ids(new)
+        self.held += sum(map(len, new)) + WORD_BYTES * len(new)
         self.codes.update(zip(new, range(len(self.codes), len(self.codes) + len(new)),
                               strict=True))
         self.ids = np.concatenate([self.ids, ids])
@@ -180,7 +181,10 @@ class WordEncoder:
         places += np.arange(len(places))
         last_word = np.cumsum(pc.list_value_length(split).to_numpy())
         bounds = np.concatenate([[0], ends])[last_word]
-        return iter(np.split(self.ids[places], bounds[:-1]))
+        found = self.ids[places]
+        if self.held > self.kept:
+            self._clear()
+        return iter(np.split(found, bounds[:-1]))
 
 
 @lru_cache(maxsize=2)

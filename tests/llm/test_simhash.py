@@ -72,3 +72,13 @@ def test_long_chains_and_stars(spark):
     found = {r.node: r.root for r in links.components(frame).collect()}
     assert found == {**dict.fromkeys(range(301), 0), **dict.fromkeys(range(1000, 1200), 1000)}
     assert links.components(frame.limit(0)).count() == 0
+
+
+def test_the_callers_columns_stay(spark):
+    frame = spark.createDataFrame(
+        [(i, text, f"mongo-{i}", f"{i}", True) for i, text in enumerate(["a b c", "a b c", "d"])],
+        "doc_id bigint, text string, _id string, _hash string, _none boolean")
+    kept = without_near_duplicates(frame)
+    assert kept.columns == frame.columns
+    assert sorted(map(tuple, kept.collect())) == [(0, "a b c", "mongo-0", "0", True),
+                                                  (2, "d", "mongo-2", "2", True)]
