@@ -215,7 +215,7 @@ def tokenized(documents: DataFrame, path: str, end_id: int, *, id_col: str = "do
         encoder = text_encoder(path)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            for part in in_slices(batch, 1):
+            for part in in_slices(batch, 1, 4 * BYTES_AT_ONCE):
                 tokens = [ids.astype("<u4", copy=False).tobytes() + end
                           for ids in encoder.encode(part.column(1))]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(tokens, pa.binary())],
