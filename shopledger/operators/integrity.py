@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from shopledger.functions.text import folded
 from shopledger.schema import DATABASE_TABLES, NOW, SMALL_ID_RANGE, TABLES, spec
+from shopledger.session import shared_dir
 
 VIOLATION_COLUMNS = ["table_name", "rule", "column_name", "row_key"]
 
@@ -84,12 +85,13 @@ def check_unique(tables: Mapping[str, DataFrame], names=DATABASE_TABLES) -> Data
 
 
 def check_foreign_keys(tables: Mapping[str, DataFrame], names=DATABASE_TABLES) -> DataFrame:
-    """Rows whose non-NULL reference names no parent row (anti join per key)."""
+    """Rows whose non-NULL reference names no parent row (anti join per key). The parents are
+    joined as they are, so that Spark can split a parent with a large share of the children."""
     parts = []
     for name, df in _tables(tables, names):
         s = spec(name)
         for fk in s.foreign_keys:
-            parent = tables[fk.parent].select(F.col(fk.parent_column).alias("_ref")).distinct()
+            parent = tables[fk.parent].select(F.col(fk.parent_column).alias("_ref"))
             child = df.select(F.col(s.key).cast("bigint").alias("row_key"),
                               F.col(fk.column).alias("_ref")).where(F.col("_ref").isNotNull())
             parts.append(child.join(parent, "_ref", "left_anti")
@@ -148,38 +150,40 @@ def apply_defaults(batch: DataFrame, table: str, now: dt.datetime | None = None)
     return batch.select(*cols)
 
 
-def number_in_order(df: DataFrame, order_cols: list[str], buckets: int | None = None,
-                    name: str = "rn") -> DataFrame:
+def in_ranges(df: DataFrame, order_cols: list[str], ranges: int | None = None) -> DataFrame:
+    """Add ``_range``, the number of the range of ``order_cols`` that a row lies in, and ``_at``, its
+    place in that range from 1.
+
+    Spark cuts the ranges by a sample of the rows, so they hold about equal numbers of rows however
+    the values lie, and chooses how many unless told. The result is checkpointed: read
+    twice, it has the same ranges.
+    """
+    shared_dir(df.sparkSession)
+    row = F.monotonically_increasing_id()  # the partition's number, and 33 bits for the row's
+    parts = [ranges] if ranges else []
+    return (df.repartitionByRange(*parts, *order_cols).sortWithinPartitions(*order_cols)
+            .withColumn("_at", row)
+            .withColumns({"_range": F.shiftright("_at", 33).cast("int"),
+                          "_at": F.col("_at").bitwiseAND(F.lit((1 << 33) - 1)) + 1})
+            .checkpoint())
+
+
+def number_in_order(df: DataFrame, order_cols: list[str], name: str = "rn") -> DataFrame:
     """Add ``name`` = 1, 2, ... following ``order_cols``, with no gaps.
 
-    A single global ``row_number`` would run in one task. Instead rows are cut
-    into ranges of the first order column (boundaries from approximate
-    quantiles), numbered within their range, and shifted by the row counts of
-    the ranges before them. The result is exact whatever the boundaries or the
-    partitioning; only the balance of work depends on them.
+    A single global ``row_number`` would run in one task. Instead rows are numbered within
+    ranges, and shifted by the row counts of the ranges before them.
     """
-    spark = df.sparkSession
-    first = order_cols[0]
-    if buckets is None:
-        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = sorted(set(b for b in df.approxQuantile(first, probs, 0.001) if b is not None)) \
-        if probs else []
-    bucket = F.lit(0)
-    for b in bounds:
-        bucket = bucket + F.when(F.col(first) > F.lit(b), 1).otherwise(0)
-    keyed = df.withColumn("_bucket", bucket)
-    local = keyed.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order_cols)))
-    counts = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    # At most `buckets` rows: a proven bound, so broadcasting is safe.
-    offsets = counts.select("_bucket", F.coalesce(
-        F.sum("_n").over(Window.orderBy("_bucket")
+    ranged = in_ranges(df, order_cols)
+    counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per partition: a proven bound, so broadcasting is safe.
+    offsets = counts.select("_range", F.coalesce(
+        F.sum("_n").over(Window.orderBy("_range")
                          .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
         .alias("_offset"))
-    return (local.join(F.broadcast(offsets), "_bucket")
-            .withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint"))
-            .drop("_bucket", "_local", "_offset"))
+    return (ranged.join(F.broadcast(offsets), "_range")
+            .withColumn(name, (F.col("_offset") + F.col("_at")).cast("bigint"))
+            .drop("_range", "_at", "_offset"))
 
 
 def max_key(existing: DataFrame, key: str) -> int:

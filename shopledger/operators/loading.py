@@ -62,8 +62,9 @@ def reference_reasons(flagged: DataFrame, table: str,
     s = spec(table)
     out = flagged
     for i, fk in enumerate(s.foreign_keys):
-        keys = (parents[fk.parent].select(F.col(fk.parent_column).alias(f"_p{i}"))
-                .distinct().withColumn(f"_ok{i}", F.lit(True)))
+        # Loaded parents have unique keys, so the join multiplies no row.
+        keys = parents[fk.parent].select(F.col(fk.parent_column).alias(f"_p{i}"),
+                                         F.lit(True).alias(f"_ok{i}"))
         out = out.join(keys, out[fk.column] == keys[f"_p{i}"], "left").drop(f"_p{i}")
         missing = F.col(fk.column).isNotNull() & F.col(f"_ok{i}").isNull()
         out = (out.withColumn("_reasons", F.array_compact(F.concat(

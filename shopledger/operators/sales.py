@@ -9,13 +9,14 @@ dimension join sees one row per group.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopledger.functions import money
 from shopledger.functions.dates import day_of, month_of, months_between_dates
-from shopledger.operators.lines import known_lines, order_totals
+from shopledger.operators.lines import known_lines, line_amounts, order_totals
 
 
 def daily_sales(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -32,8 +33,11 @@ def daily_sales(orders: DataFrame, lines: DataFrame) -> DataFrame:
 def product_performance(lines: DataFrame, products: DataFrame,
                         orders: DataFrame) -> DataFrame:
     """Units and net revenue per sold, catalogued product; best sellers first."""
-    sold = (known_lines(orders, lines)
-            .groupBy("product_id")
+    return _best_sellers(known_lines(orders, lines), products)
+
+
+def _best_sellers(sales: DataFrame, products: DataFrame) -> DataFrame:
+    sold = (sales.groupBy("product_id")
             .agg(F.sum("quantity").cast("bigint").alias("qty_sold"),
                  money.exact_sum("net").alias("revenue")))
     return (sold.join(products.select("product_id", "sku", "product_name"), "product_id")
@@ -51,6 +55,53 @@ def _per_party(totals: DataFrame, party: DataFrame, key: str) -> DataFrame:
             .orderBy(F.desc("revenue"), F.asc(key)))
 
 
+def sales_by_order_and_product(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Net revenue and units per order and product, with the order's keys and date: enough for
+    every sales report, so that a job which writes them all reads the lines once."""
+    sold = (line_amounts(lines).groupBy("order_id", "product_id")
+            .agg(money.exact_sum("net").alias("net"), F.sum("quantity").alias("quantity")))
+    return sold.join(orders.select("order_id", "order_date", "customer_id", "employee_id"),
+                     "order_id")
+
+
+def _totals(sales: DataFrame) -> DataFrame:
+    return (sales.groupBy("order_id", "order_date", "customer_id", "employee_id")
+            .agg(money.exact_sum("net").alias("order_total")))
+
+
+def buyers(sales: DataFrame, customers: DataFrame) -> DataFrame:
+    """Known buying customers with their orders, revenue and latest day."""
+    return (_totals(sales).groupBy("customer_id")
+            .agg(F.count(F.lit(1)).alias("orders_count"),
+                 money.exact_sum("order_total").alias("revenue"),
+                 F.max(day_of("order_date")).alias("last_day"))
+            .join(customers.select("customer_id", "first_name", "last_name", "email"),
+                  "customer_id"))
+
+
+def sales_reports(sales: DataFrame, buyers: DataFrame, orders: DataFrame,
+                  tables: Mapping[str, DataFrame], as_of: dt.date) -> dict[str, DataFrame]:
+    """The seven sales reports, from :func:`sales_by_order_and_product` and :func:`buyers`."""
+    person = ["customer_id", "first_name", "last_name", "email"]
+    return {
+        "daily_sales": daily_revenue(sales).orderBy("day"),
+        "product_performance": _best_sellers(sales, tables["catalog_product"]),
+        "customer_ltv": buyers.select(*person, "orders_count", "revenue").orderBy(
+            F.desc("revenue"), F.asc("customer_id")),
+        "employee_sales": _per_party(_totals(sales), tables["staff_member"], "employee_id"),
+        "payment_mix": payment_mix(tables["order_payment"], tables["payment_method"]),
+        "status_funnel": status_funnel(orders, tables["order_status"]),
+        "rfm": buyers.select(*person, F.datediff(F.lit(as_of), "last_day").alias("recency"),
+                             F.col("orders_count").alias("frequency"),
+                             F.col("revenue").alias("monetary")),
+    }
+
+
+def daily_revenue(sales: DataFrame) -> DataFrame:
+    return (sales.groupBy(day_of("order_date").alias("day"))
+            .agg(money.exact_sum("net").alias("revenue")))
+
+
 def customer_ltv(customers: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Historical spend and distinct orders per known buying customer.
 

@@ -6,19 +6,17 @@ A window partitioned by customer alone would put every order of a hot customer
 in two levels instead: a window per (customer, day), and a window over one
 summary row per (customer, active day), whose size per customer is bounded by
 the calendar span rather than by the customer's order volume. The global
-"latest date so far" of late arrivals uses fixed-width ranges of the unique
-order id in the same way.
+"latest date so far" of late arrivals uses ranges of the order id in the same way.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopledger.functions.dates import MICROS_PER_DAY, MICROS_PER_SECOND, day_of, \
     floor_div, micros_between
+from shopledger.operators.integrity import in_ranges
 
 SESSION_GAP_DAYS = 30
 LATE_ENTRY_HOURS = 24
@@ -77,21 +75,15 @@ def customer_buying_sessions(orders: DataFrame, gap_days: int = SESSION_GAP_DAYS
 
 
 def late_order_arrivals(orders: DataFrame, hours: int = LATE_ENTRY_HOURS,
-                        rows_per_range: int = 1_000_000) -> DataFrame:
+                        ranges: int | None = None) -> DataFrame:
     """Orders dated more than ``hours`` before the latest date of all orders with a
     smaller id (the ``mark``), with the lag in whole seconds.
 
-    The running maximum over ids is computed per fixed-width id range (ids are
-    unique, so a range of width W holds at most W orders), then shifted by the
-    maximum of all earlier ranges, a table with one row per range.
+    The running maximum over ids is computed within ranges of ids that hold about equal
+    numbers of orders, then shifted by the maximum of all earlier ranges, a table with one
+    row per range.
     """
-    lo, hi, n = orders.agg(F.min("order_id"), F.max("order_id"), F.count(F.lit(1))).first()
-    if n == 0:
-        lo, hi = 0, 0
-    ranges = max(1, math.ceil(n / rows_per_range))
-    width = max(1, math.ceil((hi - lo + 1) / ranges))
-    o = orders.select("order_id", "order_date",
-                      floor_div(F.col("order_id") - F.lit(lo), width).alias("_range"))
+    o = in_ranges(orders.select("order_id", "order_date"), ["order_id"], ranges=ranges)
     per_range = o.groupBy("_range").agg(F.max("order_date").alias("_max"))
     earlier = per_range.select("_range", F.max("_max").over(
         Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)).alias("_before"))

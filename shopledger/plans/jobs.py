@@ -19,7 +19,6 @@ from shopledger.operators import forecast as forecast_ops
 from shopledger.operators import loading, mart
 from shopledger.operators import sales as sales_ops
 from shopledger.operators import trust as trust_ops
-from shopledger.operators.lines import order_totals
 from shopledger.schema import ALL_TABLES, DATABASE_TABLES
 from shopledger.session import run_dir
 from shopledger.sources.files import counted, read_csv_text, write_csv, write_csv_reports
@@ -34,76 +33,33 @@ def _summary(spark: SparkSession, counts: list[tuple[str, int]], name_col: str =
     return spark.createDataFrame(counts, f"{name_col} string, rows bigint")
 
 
-class _SharedTotals:
-    """Per-order totals persisted for the duration of one export job."""
-
-    def __init__(self, orders: DataFrame, lines: DataFrame):
-        self.frame = order_totals(orders, lines).persist(StorageLevel.MEMORY_AND_DISK)
-
-    def __enter__(self):
-        return self.frame
-
-    def __exit__(self, *exc):
-        self.frame.unpersist()
-
-
-def _daily_from_totals(totals: DataFrame) -> DataFrame:
-    return (totals.groupBy(F.to_date("order_date").alias("day"))
-            .agg(F.sum("order_total").cast("decimal(38,6)").alias("revenue")))
-
-
 def sales_reports_export(spark: SparkSession, location: str, out: str | None = None,
                          as_of: dt.date = AS_OF) -> DataFrame:
     """Write the seven sales reports, the daily series and the 30-day forecast as
     CSV folders under ``out``; the two series reports are skipped without sales.
-    Every table is read once; the per-order totals are computed once and shared."""
-    out = out or run_dir(spark, "sales-reports")
+
+    Every table is read once: orders, and what was sold per order and product, are stored in a
+    work folder first, and all reports start from there."""
+    out, work = out or run_dir(spark, "sales-reports"), run_dir(spark, "sales-work")
     t = read_tables(spark, location)
-    orders, lines = t["purchase_order"], t["order_line"]
-    with _SharedTotals(orders, lines) as totals:
-        daily = _daily_from_totals(totals).orderBy("day")
-        per_customer = (totals.groupBy("customer_id")
-                        .agg(F.count(F.lit(1)).alias("orders_count"),
-                             F.sum("order_total").cast("decimal(38,6)").alias("revenue"),
-                             F.max(F.to_date("order_date")).alias("last_day")))
-        customers = t["shopper"].select("customer_id", "first_name", "last_name", "email")
-        ltv = (customers.join(per_customer, "customer_id")
-               .select("customer_id", "first_name", "last_name", "email", "orders_count",
-                       "revenue")
-               .orderBy(F.desc("revenue"), F.asc("customer_id")))
-        rfm = (customers.join(per_customer, "customer_id")
-               .select("customer_id", "first_name", "last_name", "email",
-                       F.datediff(F.lit(as_of), "last_day").cast("int").alias("recency"),
-                       F.col("orders_count").alias("frequency"),
-                       F.col("revenue").alias("monetary")))
-        per_employee = (totals.where(F.col("employee_id").isNotNull())
-                        .groupBy("employee_id")
-                        .agg(F.count(F.lit(1)).alias("orders_count"),
-                             F.sum("order_total").cast("decimal(38,6)").alias("revenue")))
-        employees = (t["staff_member"].select("employee_id", "first_name", "last_name", "email")
-                     .join(per_employee, "employee_id")
-                     .orderBy(F.desc("revenue"), F.asc("employee_id")))
-        reports = [
-            ("daily_sales", daily),
-            ("product_performance", sales_ops.product_performance(
-                lines, t["catalog_product"], orders)),
-            ("customer_ltv", ltv),
-            ("employee_sales", employees),
-            ("payment_mix", sales_ops.payment_mix(t["order_payment"], t["payment_method"])),
-            ("status_funnel", sales_ops.status_funnel(orders, t["order_status"])),
-            ("rfm", rfm),
-        ]
-        counts = write_csv_reports(reports, out)
-        if counts[0][1] > 0:
-            filled = forecast_ops.fill_daily_gaps(_daily_from_totals(totals))
-            series = (forecast_ops.rolling_mean(filled)
-                      .select(F.col("day").alias("date"), F.col("revenue").alias("actual_revenue"),
-                              F.col("moving_avg").alias("rolling_7d"))
-                      .orderBy("date"))
-            counts += write_csv_reports(
-                [("daily_sales_timeseries", series),
-                 ("daily_sales_forecast_30d",
-                  forecast_ops.revenue_forecast(filled).orderBy("day"))], out)
+    t["purchase_order"].write.parquet(f"{work}/orders")
+    orders = spark.read.parquet(f"{work}/orders")
+    sales_ops.sales_by_order_and_product(orders, t["order_line"]).write.parquet(f"{work}/sales")
+    sales = spark.read.parquet(f"{work}/sales")
+    # Two reports list the buyers, so these are stored too.
+    sales_ops.buyers(sales, t["shopper"]).write.parquet(f"{work}/buyers")
+    reports = sales_ops.sales_reports(sales, spark.read.parquet(f"{work}/buyers"), orders, t, as_of)
+    counts = write_csv_reports([*reports.items()], out)
+    if counts[0][1] > 0:
+        filled = forecast_ops.fill_daily_gaps(sales_ops.daily_revenue(sales))
+        series = (forecast_ops.rolling_mean(filled)
+                  .select(F.col("day").alias("date"), F.col("revenue").alias("actual_revenue"),
+                          F.col("moving_avg").alias("rolling_7d"))
+                  .orderBy("date"))
+        counts += write_csv_reports(
+            [("daily_sales_timeseries", series),
+             ("daily_sales_forecast_30d",
+              forecast_ops.revenue_forecast(filled).orderBy("day"))], out)
     return _summary(spark, counts)
 
 

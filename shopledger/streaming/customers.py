@@ -54,7 +54,7 @@ def _apply_patches(spark, batch, batch_id, customers, existing_path) -> DataFram
                .join(customers.select("customer_id"), "customer_id", "left_semi")
                .groupBy("customer_id").agg(F.min("changed_at").alias("deleted_at")))
     incoming = patch.join(deletes, "customer_id", "full")
-    current = read_latest(spark, existing_path, ["customer_id"])
+    current = read_latest(spark, existing_path, ["customer_id"], before=batch_id)
     if current is None:
         merged = incoming
     else:
@@ -93,7 +93,7 @@ def _apply_creates(spark, batch, batch_id, customers, created_path, now,
                 .withColumn("reason", F.lit("email_taken")),
                 free.join(best, "_ek").where(F.col("change_id") != F.col("_best"))
                 .drop("_ek", "_best").withColumn("reason", F.lit("email_taken"))]
-    current = read_latest(spark, created_path, ["customer_id"])
+    current = read_latest(spark, created_path, ["customer_id"], before=batch_id)
     fields = ["first_name", "last_name", "email", "phone"]
     if current is None:
         won = cands.withColumn("customer_id", F.lit(None).cast("bigint"))

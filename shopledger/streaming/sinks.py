@@ -45,9 +45,14 @@ def write_upserts(batch: DataFrame, batch_id: int, path: str) -> None:
      .partitionBy(BATCH).parquet(path))
 
 
-def read_latest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame | None:
-    """The current table of an upsert log."""
-    return latest_rows(spark.read.parquet(path), keys) if path_exists(spark, path) else None
+def read_latest(spark: SparkSession, path: str, keys: list[str],
+                before: int | None = None) -> DataFrame | None:
+    """The current table of an upsert log, or what it was ``before`` a batch: one that runs again
+    after a crash must not see what its first attempt wrote."""
+    if not path_exists(spark, path):
+        return None
+    log = spark.read.parquet(path)
+    return latest_rows(log if before is None else log.where(F.col(BATCH) < before), keys)
 
 
 def latest_rows(log: DataFrame, keys: list[str]) -> DataFrame:

@@ -116,5 +116,5 @@ def test_sessions_split_exactly_after_thirty_days(spark):
 def test_late_arrivals_do_not_depend_on_ranges(spark, odd):
     orders = read_tables(spark, odd)["purchase_order"]
     one = sorted(sequences.late_order_arrivals(orders).collect())
-    many = sorted(sequences.late_order_arrivals(orders, rows_per_range=50).collect())
+    many = sorted(sequences.late_order_arrivals(orders, ranges=50).collect())
     assert one == many and len(one) > 0

@@ -1,7 +1,10 @@
 """The export jobs, which write their reports as concurrent Spark jobs, still
 write every report, in order, with the rows of the matching standalone query."""
 
+from pyspark.sql import functions as F
+
 from shopledger.plans import forecast, jobs, sales, trust
+from shopledger.sources.files import CSV_READ_OPTIONS
 
 
 def test_sales_export_matches_standalone_queries(spark, sf001, scratch):
@@ -17,8 +20,14 @@ def test_sales_export_matches_standalone_queries(spark, sf001, scratch):
         "rfm": sales.rfm, "daily_sales_timeseries": forecast.daily_sales_timeseries,
         "daily_sales_forecast_30d": forecast.revenue_forecast}
     for name, rows in summary:
-        assert rows == standalone[name](spark, sf001).count(), name
-        assert spark.read.option("header", "true").csv(f"{scratch}/{name}").count() == rows
+        want = standalone[name](spark, sf001)
+        found = (spark.read.options(**CSV_READ_OPTIONS).schema(want.schema)
+                 .csv(f"{scratch}/{name}"))
+        assert found.count() == rows == want.count(), name
+        # Doubles are summed in another order each time.
+        rounded = [F.round(c, 4).alias(c) if t == "double" else F.col(f"`{c}`")
+                   for c, t in want.dtypes]
+        assert found.select(*rounded).exceptAll(want.select(*rounded)).count() == 0, name
 
 
 def test_trust_export_counts(spark, sf001, scratch):
