@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import heapq
+import math
 
 import numpy as np
 import pyarrow as pa
@@ -11,11 +12,50 @@ from pyspark.sql import functions as F
 
 from shopledger.llm.vectors import usable
 
-TILE = "ids binary, dimension int, vectors binary"
+TILE = ("ids binary, dimension int, codes binary, scale binary, length binary, error binary, "
+        "vectors binary")
 TILE_ROWS = 2048
 QUERY_ROWS = 1024
 
 
+class Quantised:
+    """A tile of vectors with their 8-bit codes and what is needed to bound errors."""
+
+    def __init__(self, ids, vectors, codes, scale, length, error):
+        self.ids, self.vectors, self.codes = ids, vectors, codes
+        self.scale, self.length, self.error = scale, length, error
+
+    @classmethod
+    def of(cls, ids: np.ndarray, vectors: np.ndarray) -> Quantised:
+        exact = vectors.astype(np.float64)
+        scale = np.maximum(np.abs(exact).max(axis=1) / 127, np.finfo(float).tiny)
+        codes = np.rint(exact / scale[:, None])
+        return cls(ids, vectors, codes.astype(np.int8), scale,
+                   np.sqrt((exact ** 2).sum(axis=1)),
+                   np.sqrt(((exact - codes * scale[:, None]) ** 2).sum(axis=1)))
+
+    @classmethod
+    def read(cls, tile: dict) -> Quantised:
+        """The tile from the fields that ``write`` gave."""
+        shape = -1, tile["dimension"]
+        ids = np.frombuffer(tile["ids"], "<i8")
+        single = len(tile["vectors"]) == 4 * len(ids) * tile["dimension"]
+        return cls(ids, np.frombuffer(tile["vectors"], "<f4" if single else "<f8").reshape(shape),
+                   np.frombuffer(tile["codes"], np.int8).reshape(shape),
+                   *(np.frombuffer(tile[name], "<f8") for name in ("scale", "length", "error")))
+
+    def write(self) -> dict:
+        return {"ids": self.ids.astype("<i8").tobytes(), "dimension": self.codes.shape[1],
+                "codes": self.codes.tobytes(), "scale": self.scale.tobytes(),
+                "length": self.length.tobytes(), "error": self.error.tobytes(),
+                "vectors": self.vectors.tobytes()}
+
+    def factors(self) -> np.ndarray:
+        """The codes in a type that multiplies fast. Products are whole numbers below 2**24 in
+        up to 1,040 dimensions, which single precision holds exactly."""
+        return self.codes.astype(np.float32 if self.codes.shape[1] <= 1040 else np.float64)
+
+
 def _tiles(rows: int):
     def build(batches):
         for batch in batches:
@@ -24,31 +64,21 @@ def _tiles(rows: int):
                 part = batch.filter(pa.array(sizes == n))
                 for start in range(0, part.num_rows, rows):
                     tile = part.slice(start, rows)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([np.asarray(tile.column(0), "<i8").tobytes()], pa.binary()),
-                         pa.array([n], pa.int32()),
-                         pa.array([np.asarray(tile.column(1).flatten(), "<f8").tobytes()],
-                                  pa.binary())], names=["ids", "dimension", "vectors"])
+                    vectors = np.asarray(tile.column(1).flatten())
+                    kind = "<f4" if vectors.dtype == np.float32 else "<f8"
+                    yield pa.RecordBatch.from_pylist([Quantised.of(
+                        np.asarray(tile.column(0)),
+                        vectors.astype(kind).reshape(-1, n)).write()], _SCHEMA)
     return build
 
 
-class Quantised:
-    """Vectors as 8-bit codes with a scale each, and what is needed to bound errors."""
-
-    def __init__(self, vectors: np.ndarray):
-        self.vectors = vectors
-        self.scale = np.maximum(np.abs(vectors).max(axis=1) / 127, np.finfo(float).tiny)
-        codes = np.rint(vectors / self.scale[:, None])
-        # Products of codes are whole numbers below 2**24 in up to 1,040 dimensions,
-        # which single precision holds exactly and multiplies fastest.
-        self.codes = codes.astype(np.float32 if vectors.shape[1] <= 1040 else np.float64)
-        self.length = np.sqrt((vectors ** 2).sum(axis=1))
-        self.error = np.sqrt(((vectors - codes * self.scale[:, None]) ** 2).sum(axis=1))
+_SCHEMA = pa.schema([(name, pa.int32() if kind == "int" else pa.binary())
+                     for name, kind in (field.split() for field in TILE.split(", "))])
 
 
 def distance_bounds(queries: Quantised, rows: Quantised) -> tuple[np.ndarray, np.ndarray]:
     """Bounds of all squared distances between a tile of queries and one of rows."""
-    product = (queries.codes @ rows.codes.T) * queries.scale[:, None] * rows.scale
+    product = (queries.factors() @ rows.factors().T) * queries.scale[:, None] * rows.scale
     squares = queries.length[:, None] ** 2 + rows.length ** 2
     slack = (queries.error[:, None] * (rows.length + rows.error)
              + queries.length[:, None] * rows.error)
@@ -57,21 +87,56 @@ def distance_bounds(queries: Quantised, rows: Quantised) -> tuple[np.ndarray, np
     return middle - slack, middle + slack
 
 
-def nearest_in_tile(query_ids, queries: Quantised, ids, rows: Quantised, k: int):
+def nearest_in_tile(queries: Quantised, rows: Quantised, k: int):
     """For each query the ``(distance, id)`` of the ``k`` nearest rows but itself."""
     low, high = distance_bounds(queries, rows)
-    own = query_ids[:, None] == ids
+    own = queries.ids[:, None] == rows.ids
     high[own] = low[own] = np.inf
-    if len(ids) > k:
+    if len(rows.ids) > k:
         reach = np.partition(high, k - 1, axis=1)[:, k - 1]
         survives = (low <= reach[:, None]) & ~own
     else:
         survives = ~own
     for q, chosen in enumerate(map(np.flatnonzero, survives)):
-        gap = rows.vectors[chosen] - queries.vectors[q]
+        gap = rows.vectors[chosen].astype(np.float64) - queries.vectors[q]
         distance = np.sqrt((gap * gap).sum(axis=1))
-        best = np.lexsort((ids[chosen], distance))[:k]
-        yield q, zip(distance[best].tolist(), ids[chosen][best].tolist(), strict=True)
+        best = np.lexsort((rows.ids[chosen], distance))[:k]
+        yield q, zip(distance[best].tolist(), rows.ids[chosen][best].tolist(), strict=True)
+
+
+def _merged(heaps: dict[int, list]) -> pa.RecordBatch:
+    flat = [(q, -i, -d) for q, heap in heaps.items() for d, i in heap]
+    q, i, d = zip(*flat, strict=True) if flat else ((), (), ())
+    return pa.RecordBatch.from_arrays(
+        [pa.array(q, pa.int64()), pa.array(i, pa.int64()), pa.array(d, pa.float64())],
+        names=["query_id", "vec_id", "score"])
+
+
+def _search(k: int):
+    def search(batches):
+        # The tiles of rows come one after another for the same tile of queries.
+        tile, queries, heaps = None, None, {}
+        for batch in batches:
+            for at in range(batch.num_rows):
+                pair = batch.slice(at, 1).to_pylist()[0]
+                if pair["query"] != tile:
+                    yield _merged(heaps)
+                    tile, heaps = pair["query"], {}
+                    queries = Quantised.read(tile)
+                if pair["row"]["dimension"] != tile["dimension"]:
+                    continue
+                for q, near in nearest_in_tile(queries, Quantised.read(pair["row"]), k):
+                    heap = heaps.setdefault(int(queries.ids[q]), [])
+                    for distance, i in near:
+                        # The heap's first entry is the farthest: both parts are negated.
+                        if len(heap) < k:
+                            heapq.heappush(heap, (-distance, -i))
+                        elif (-distance, -i) > heap[0]:
+                            heapq.heapreplace(heap, (-distance, -i))
+                        else:
+                            break
+        yield _merged(heaps)
+    return search
 
 
 def nearest_neighbours(queries: DataFrame, rows: DataFrame, k: int = 10) -> DataFrame:
@@ -81,56 +146,31 @@ def nearest_neighbours(queries: DataFrame, rows: DataFrame, k: int = 10) -> Data
     distance in double precision; ties go to the smaller id, and a query never finds its own
     id. The result is exact. Both sides are cut into tiles, and every tile of queries
     meets every tile of rows. The product of their 8-bit codes bounds each distance;
-    only rows that the bounds can't rule out are compared in full. Each task
-    merges what its tiles give in one heap per query.
+    only rows that the bounds can't rule out are compared in full. They are compared where the
+    tiles meet, so a large group of near copies never leaves its task as pairs. One
+    heap per query merges what a task finds, and is emitted once the task has done with the
+    query's tile.
+
+    The pairs of tiles are dealt over a number of tasks that grows with both tables. No side
+    is broadcast.
 
     Vectors that are null, zero, or have null or non-finite components take no part, nor do
     rows without an id; repeated rows count once; vectors of another length are no
     candidates.
     """
-    def tiles(frame: DataFrame, size: int, per_part: int) -> DataFrame:
+    def tiles(frame: DataFrame, size: int, spread: int, name: str) -> DataFrame:
         valid = (frame.select(F.col("vec_id").cast("bigint").alias("vec_id"), "embedding")
                  .where(F.col("vec_id").isNotNull() & usable(F.col("embedding"))).distinct()
                  .checkpoint())
-        parts = -(-valid.count() // (size * per_part)) or 1
-        return (valid.repartition(parts, "vec_id", "embedding")
-                .mapInArrow(_tiles(size), TILE).checkpoint())
-
-    left = tiles(rows, TILE_ROWS, 8)
-    right = tiles(queries, QUERY_ROWS, 1)
-    pairs = left.crossJoin(right.select(F.col("ids").alias("query_ids"),
-                                        F.col("dimension").alias("query_dimension"),
-                                        F.col("vectors").alias("query_vectors"))) \
-        .where("dimension = query_dimension")
-
-    def search(batches):
-        heaps: dict[int, list] = {}
-        for batch in batches:
-            for row in batch.to_pylist():
-                shape = -1, row["dimension"]
-                q_ids = np.frombuffer(row["query_ids"], "<i8")
-                found = nearest_in_tile(
-                    q_ids, Quantised(np.frombuffer(row["query_vectors"], "<f8").reshape(shape)),
-                    np.frombuffer(row["ids"], "<i8"),
-                    Quantised(np.frombuffer(row["vectors"], "<f8").reshape(shape)), k)
-                for q, near in found:
-                    heap = heaps.setdefault(int(q_ids[q]), [])
-                    for distance, i in near:
-                        # The heap's first entry is the farthest: both parts are negated.
-                        if len(heap) < k:
-                            heapq.heappush(heap, (-distance, -i))
-                        elif (-distance, -i) > heap[0]:
-                            heapq.heapreplace(heap, (-distance, -i))
-                        else:
-                            break
-        flat = [(q, -i, -d) for q, heap in heaps.items() for d, i in heap]
-        for start in range(0, len(flat), 1 << 16):
-            q, i, d = zip(*flat[start:start + (1 << 16)], strict=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(q, pa.int64()), pa.array(i, pa.int64()), pa.array(d, pa.float64())],
-                names=["query_id", "vec_id", "score"])
-
+        count = -(-valid.count() // size) or 1
+        # A task takes one part of each side, so parts grow with the root of the tiles.
+        parts = min(count, math.isqrt(count * spread * spread))
+        return (valid.repartition(parts, "vec_id", "embedding").mapInArrow(_tiles(size), TILE)
+                .select(F.struct("*").alias(name)).checkpoint())
+
+    pairs = (tiles(queries, QUERY_ROWS, 8, "query")
+             .crossJoin(tiles(rows, TILE_ROWS, 8, "row").hint("shuffle_replicate_nl")))
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
-    return (pairs.mapInArrow(search, "query_id bigint, vec_id bigint, score double")
+    return (pairs.mapInArrow(_search(k), "query_id bigint, vec_id bigint, score double")
             .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

@@ -100,3 +100,12 @@ def test_neighbours_match_all_distances(spark, odd):
         assert np.allclose([r[3] for r in found], [r[3] for r in sorted(want)], rtol=1e-12)
     empty = vectors(spark, [])
     assert nearest_neighbours(empty, empty).count() == 0
+
+
+def test_search_broadcasts_no_side(spark):
+    random = np.random.default_rng(4)
+    rows = vectors(spark, enumerate(random.normal(size=(20_000, 8)).tolist()))
+    found = nearest_neighbours(rows.where("vec_id % 10 = 0"), rows)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and "Broadcast" not in plan
+    assert found.groupBy("query_id").count().where("count = 10").count() == 2000
