@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopledger.operators import models
+from shopledger.operators import models, recommend
 from shopledger.operators import sales as sales_ops
 from shopledger.session import run_dir
 from shopledger.sources.tables import read_tables
@@ -40,3 +40,13 @@ def customer_segments(spark: SparkSession, location: str) -> DataFrame:
     t = read_tables(spark, location)
     rfm = sales_ops.rfm(t["shopper"], t["purchase_order"], t["order_line"], AS_OF)
     return models.customer_segments(rfm)
+
+
+def product_recommendations(spark: SparkSession, location: str, out: str | None = None
+                            ) -> DataFrame:
+    """Ten products that each buying customer had not bought by mid-2024; the model and its
+    hit share on later purchases are stored under ``out``."""
+    t = read_tables(spark, location)
+    return recommend.product_recommendations(
+        spark, t["purchase_order"], t["order_line"], t["catalog_product"],
+        out or run_dir(spark, "product-recommendations"), REPURCHASE_CUTOFF)
