@@ -165,7 +165,7 @@ def nearest_neighbours(queries: DataFrame, rows: DataFrame, k: int = 10) -> Data
         count = -(-valid.count() // size) or 1
         # A task takes one part of each side, so parts grow with the root of the tiles.
         parts = min(count, math.isqrt(count * spread * spread))
-        return (valid.repartition(parts, "vec_id", "embedding").mapInArrow(_tiles(size), TILE)
+        return (valid.repartition(parts).mapInArrow(_tiles(size), TILE)
                 .select(F.struct("*").alias(name)).checkpoint())
 
     pairs = (tiles(queries, QUERY_ROWS, 8, "query")
