@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopledger.operators import customers as ops
 from shopledger.operators import customer_merge as merging
+from shopledger.operators import erasure
 from shopledger.operators import integrity
+from shopledger.operators import note_search
 from shopledger.operators import trust
 from shopledger.operators.merge import merge_into, read_keyed
 from shopledger.plans.common_sql import LEDGER_CTE
@@ -19,6 +21,7 @@ from shopledger.sources.tables import read_tables
 SEARCH_TERM = "  KA "
 LOOKUP_IDS = (1, 2, 3, 3, 999999999999)
 NOW = dt.datetime(2025, 1, 1, 0, 0, 0)
+NOTE_PHRASES = ("refund issued", "card declined", "damaged box photo")
 
 
 def customer_list(spark: SparkSession, location: str) -> DataFrame:
@@ -89,6 +92,20 @@ def customer_merge(spark: SparkSession, location: str, out: str | None = None) -
                                 out or run_dir(spark, "customer-merge"))
 
 
+def customer_erasure(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
+    """The personal data of deleted customers erased in every table, their orders kept."""
+    return erasure.write_erased(spark, read_tables(spark, location),
+                                out or run_dir(spark, "customer-erasure"))
+
+
+def note_search_index(spark: SparkSession, location: str, phrases=NOTE_PHRASES,
+                      out: str | None = None) -> DataFrame:
+    """All notes indexed, and the 20 that match each phrase best."""
+    out = out or run_dir(spark, "note-index")
+    note_search.build_note_index(spark, read_tables(spark, location)["shopper_note"], out)
+    return note_search.search_notes(spark, out, phrases)
+
+
 def customer_history_scd2(spark: SparkSession, location: str, out: str | None = None
                           ) -> DataFrame:
     """The stored history of names and emails, brought up to date with the change feed: new
@@ -237,6 +254,43 @@ SELECT customer_id, email, phone, merged, COALESCE(a.n, 0) AS addresses, COALESC
 FROM survivors LEFT JOIN a ON a.id = customer_id LEFT JOIN o ON o.id = customer_id
 LEFT JOIN nt ON nt.id = customer_id"""
 
+CUSTOMER_ERASURE_SQL = "WITH " + _DELETES_CTE + """,
+erased AS (SELECT DISTINCT customer_id, deleted_at FROM shopper JOIN deletes USING (customer_id)),
+a AS (SELECT customer_id, COUNT(*) AS n FROM shopper_address GROUP BY 1),
+nt AS (SELECT customer_id, COUNT(*) AS n FROM shopper_note GROUP BY 1),
+c AS (SELECT customer_id, COUNT(DISTINCT change_id) AS n FROM shopper_change
+      WHERE first_name IS NOT NULL OR last_name IS NOT NULL OR email IS NOT NULL
+            OR phone IS NOT NULL GROUP BY 1),
+o AS (SELECT customer_id, COUNT(*) AS n FROM purchase_order GROUP BY 1)
+SELECT customer_id, deleted_at, COALESCE(a.n, 0) AS addresses_removed,
+       COALESCE(nt.n, 0) AS notes_removed, COALESCE(c.n, 0) AS changes_blanked,
+       COALESCE(o.n, 0) AS orders_kept
+FROM erased LEFT JOIN a USING (customer_id) LEFT JOIN nt USING (customer_id)
+LEFT JOIN c USING (customer_id) LEFT JOIN o USING (customer_id)"""
+
+NOTE_SEARCH_INDEX_SQL = rf"""
+WITH tokens AS (
+  SELECT note_id, customer_id, unnest(regexp_extract_all(note_text, '[\p{{L}}\p{{M}}\p{{Nd}}]+')) AS w
+  FROM shopper_note
+),
+tf AS (SELECT note_id, customer_id, {_fold('w')} AS w, COUNT(*) AS f FROM tokens GROUP BY ALL),
+lengths AS (SELECT note_id, SUM(f) AS l FROM tf GROUP BY 1),
+df AS (SELECT w, COUNT(*) AS n FROM tf GROUP BY 1),
+size AS (SELECT (SELECT COUNT(*) FROM shopper_note) AS n_notes,
+                (SELECT SUM(l) FROM lengths) / (SELECT COUNT(*) FROM shopper_note) AS mean_l),
+phrases AS (SELECT phrase, unnest(string_split(phrase, ' ')) AS w
+            FROM (VALUES {", ".join(f"('{p}')" for p in NOTE_PHRASES)}) AS v(phrase)),
+scored AS (
+  SELECT phrase, note_id, customer_id,
+         ROUND(SUM(ln(1 + (n_notes - n + 0.5) / (n + 0.5)) * 2.2 * f / (f + 0.3 + 0.9 * l / mean_l)), 9)
+           AS score
+  FROM phrases JOIN tf USING (w) JOIN df USING (w) JOIN lengths USING (note_id) CROSS JOIN size
+  GROUP BY ALL
+)
+SELECT phrase, CAST(row_number() OVER (PARTITION BY phrase ORDER BY score DESC, note_id) AS INTEGER) AS rank,
+       note_id, customer_id, score
+FROM scored QUALIFY rank <= 20"""
+
 CUSTOMER_360_SQL = "WITH " + LEDGER_CTE + """,
 prim AS (
   SELECT customer_id, CASE WHEN COUNT(*) = 1 THEN MIN(address_id) END AS a
