@@ -14,7 +14,7 @@ def index(spark, texts, out):
 
 def test_scores_case_and_accents(spark, scratch):
     """The texts are made up for the test. One spells its accent as a combining mark."""
-    index(spark, ["Café closed", "CAFE, café: café!", "closed early today", "", None, "--"], scratch)
+    index(spark, ["Café closed", "CAFE, caf\u00e9: cafe\u0301!", "closed early today", "", None, "--"], scratch)
     found = search_notes(spark, scratch, ["closed cafe", "CAFÉ Closed cafe", "unknown", ""]).collect()
     assert {r.phrase for r in found} == {"closed cafe", "CAFÉ Closed cafe"}
 
