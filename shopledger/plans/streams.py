@@ -37,7 +37,7 @@ def hourly_payment_windows(spark: SparkSession, location: str) -> DataFrame:
     work = run_dir(spark, "payment-windows")
     payments.stream_hourly_windows(spark, table_file_glob(location, "order_payment"),
                                    f"{work}/table", f"{work}/checkpoint")
-    return payments.hourly_windows(spark, f"{work}/table")
+    return payments.hourly_windows(spark, f"{work}/table", f"{work}/checkpoint")
 
 
 def daily_sales_stream(spark: SparkSession, location: str) -> DataFrame:

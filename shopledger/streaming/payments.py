@@ -11,6 +11,10 @@ from shopledger.functions.dates import utc_instant
 from shopledger.streaming.sinks import read_latest, run_to_end, table_stream, write_upserts
 
 
+WINDOW_SCHEMA = ("window_start timestamp_ntz, payment_method_id bigint, payments bigint, "
+                 "amount decimal(20,2)")
+
+
 def ingest_payments(spark: SparkSession, source: str, table_path: str, checkpoint: str,
                     max_files_per_trigger: int | None = None) -> None:
     """Store every payment as delivered, each ``payment_id`` once.
@@ -57,9 +61,9 @@ def stream_hourly_windows(spark: SparkSession, source: str, result_path: str,
                           lateness: str = "1 hour") -> None:
     """Payments and amount per method in one-hour windows of payment time.
 
-    The watermark lets the state of a window go once no more payments can reach
-    it; until then its changing totals are upserted each micro-batch, so the
-    table is complete even for the last, still open window.
+    A window is written once, when the watermark has passed it and it can no longer change.
+    The windows that are still open stay in the checkpoint's state, from which
+    :func:`hourly_windows` reads them, and the next run carries on with them.
     """
     stream = table_stream(spark, source, "order_payment", max_files_per_trigger)
     windows = (stream.withColumn("_event", utc_instant("paid_at"))
@@ -69,11 +73,10 @@ def stream_hourly_windows(spark: SparkSession, source: str, result_path: str,
                     F.count(F.lit(1)).alias("payments"),
                     F.sum("amount").cast(money.PAID).alias("amount"))
                .select("window_start", "payment_method_id", "payments", "amount"))
-    query = (windows.writeStream.outputMode("update")
+    query = (windows.writeStream.format("parquet").outputMode("append")
              .option("checkpointLocation", checkpoint)
-             .foreachBatch(lambda df, batch_id: write_upserts(df, batch_id, result_path))
              .trigger(availableNow=True)
-             .start())
+             .start(result_path))
     run_to_end(query)
 
 
@@ -81,5 +84,11 @@ def payment_totals(spark: SparkSession, result_path: str) -> DataFrame:
     return read_latest(spark, result_path, ["order_id"])
 
 
-def hourly_windows(spark: SparkSession, result_path: str) -> DataFrame:
-    return read_latest(spark, result_path, ["window_start", "payment_method_id"])
+def hourly_windows(spark: SparkSession, result_path: str, checkpoint: str) -> DataFrame:
+    """Every window so far: the written ones, and those still open as the state has them."""
+    closed = spark.read.schema(WINDOW_SCHEMA).parquet(result_path)
+    still_open = (spark.read.format("statestore").load(checkpoint)
+                  .select(F.col("value.min").alias("window_start"), "key.payment_method_id",
+                          F.col("value.count").alias("payments"),
+                          F.col("value.sum").cast(money.PAID).alias("amount")))
+    return closed.unionByName(still_open)

@@ -76,7 +76,12 @@ def test_payment_totals_and_windows_survive_restart(spark, sf001, scratch):
                           "payment_method_id")
                 .agg(F.count(F.lit(1)).alias("payments"),
                      F.sum("amount").cast("decimal(20,2)").alias("amount")))
-    assert _same(payments.hourly_windows(spark, windows), expected)
+    assert _same(payments.hourly_windows(spark, windows, f"{scratch}/ck2"), expected)
+    # Written once each, and only when the watermark has passed them.
+    written = spark.read.parquet(windows)
+    last = p.agg(F.max("paid_at")).first()[0]
+    assert _same(written, expected.where(
+        F.col("window_start") <= F.lit(last - dt.timedelta(hours=2)).cast("timestamp_ntz")))
 
 
 def test_daily_sales_stream_survives_restart(spark, sf001, scratch):
