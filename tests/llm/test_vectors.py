@@ -60,6 +60,26 @@ def test_links_of_odd_and_clustered_vectors(spark):
     assert near_duplicate_vectors(vectors(spark, [])).count() == 0
 
 
+def test_components_are_the_true_ones(spark):
+    """Groups of near vectors, a third of the rows in one, and a chain whose ends are far apart."""
+    random = np.random.default_rng(6)
+    sizes = [150, *[6] * 40]
+    rows = np.repeat(random.normal(size=(len(sizes), 32)), sizes, axis=0)
+    rows += random.normal(size=rows.shape) * 0.05
+    turn = np.arange(20)[:, None] * 0.2
+    chain = np.cos(turn) * np.eye(1, 32) + np.sin(turn) * np.eye(1, 32, 1)
+    rows = [*enumerate(np.concatenate([rows, chain]).tolist())]
+    random.shuffle(rows)
+    links = brute_links(rows)
+    least = {}
+    for (i, _), root in zip(rows, whole := roots(len(rows), links), strict=True):
+        least[root] = min(i, least.get(root, i))
+    want = {i: least[root] for (i, _), root in zip(rows, whole, strict=True)}
+    assert len(set(want.values())) == len(sizes) + 1
+    found = near_duplicate_vectors(vectors(spark, rows)).collect()
+    assert {r.vec_id: r.component_id for r in found} == want
+
+
 def test_links_within_a_large_group(spark):
     random = np.random.default_rng(3)
     rows = random.normal(size=(3000, 64))
