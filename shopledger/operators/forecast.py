@@ -147,12 +147,15 @@ def sparse_series_stats(daily: DataFrame, by: list[str] | None = None,
     if not keys:
         one = sparse_series_stats(daily.withColumn("_series", F.lit(0)), ["_series"], window)
         return one.drop("_series")
-    bounds = daily.groupBy(*keys).agg(F.min("day").alias("first_day"),
-                                      F.max("day").alias("last_day"))
+    # A series has a row per day at most, so a window over it is bounded, and the sales behind it
+    # are read once.
+    whole = Window.partitionBy(*keys)
+    bounded = daily.withColumns({"first_day": F.min("day").over(whole),
+                                 "last_day": F.max("day").over(whole)})
     y = F.col("revenue").cast("double")
     x = F.datediff("day", "first_day").cast("double")
     recent = F.datediff("last_day", "day") < window
-    agg = (daily.join(bounds, keys, "inner").groupBy(*keys, "first_day", "last_day")
+    agg = (bounded.groupBy(*keys, "first_day", "last_day")
            .agg(F.sum(y).alias("sy"), F.sum(x * y).alias("sxy"),
                 F.sum(F.when(recent, y).otherwise(0.0)).alias("recent")))
     n = (F.datediff("last_day", "first_day") + 1).cast("double")

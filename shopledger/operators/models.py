@@ -178,13 +178,29 @@ def _nearest(centers: list[list[float]]):
     return best[1]
 
 
+def _without_gaps(assigned: DataFrame, means: dict[int, list[float]], k: int) -> list[list[float]]:
+    """The centers of all ``k`` segments. An empty one starts at a customer who is farthest from
+    the center of their own, if any is away from it."""
+    empty = [i for i in range(k) if i not in means]
+    if empty:
+        own = F.get(F.array(*[_distance(means[i]) if i in means else F.lit(0.0) for i in range(k)]),
+                    F.col("segment"))
+        farthest = (assigned.groupBy(*SEGMENT_FEATURES).agg(F.max(own).alias("_away"))
+                    .orderBy(F.desc("_away"), *SEGMENT_FEATURES).limit(len(empty)).collect())
+        farthest += farthest[-1:] * (len(empty) - len(farthest))
+        means = means | {i: [r[f] for f in SEGMENT_FEATURES]
+                         for i, r in zip(empty, farthest, strict=True)}
+    return [means[i] for i in range(k)]
+
+
 def customer_segments(rfm: DataFrame, k: int = 4, seed: int = 11) -> DataFrame:
     """``customer_id, segment``: ``k`` segments numbered by ascending mean spend.
 
     k-means (k-means|| start) gives the first centers; then assignment to the
     nearest center and recomputing the means alternate until no customer moves. A
     customer moves only to a center that is strictly nearer, so ties cannot go on. Each round
-    is one distributed pass; only the ``k`` centers reach the driver.
+    is one distributed pass; only the ``k`` centers reach the driver. No segment is empty if
+    ``k`` customers or more differ.
     """
     feats = segment_features(rfm).persist()
     try:
@@ -198,7 +214,7 @@ def customer_segments(rfm: DataFrame, k: int = 4, seed: int = 11) -> DataFrame:
             means = {r["segment"]: [r[f] for f in SEGMENT_FEATURES] for r in
                      assigned.groupBy("segment").agg(*[F.avg(f).alias(f)
                                                        for f in SEGMENT_FEATURES]).collect()}
-            centers = [means.get(i, centers[i]) for i in range(len(centers))]
+            centers = _without_gaps(assigned, means, k)
             far = F.array(*[_distance(c) for c in centers])
             nearest = _nearest(centers)
             moved_to = assigned.withColumn("_next", F.when(

@@ -60,3 +60,14 @@ def test_segments_are_stable(spark, sf001):
     for c, p in pts.items():
         d = {s: math.dist(p, means[s]) for s in range(4)}
         assert d[seg[c]] <= min(d.values()) + 1e-9
+
+
+def test_no_segment_is_empty(spark):
+    """Nearly all customers are alike, so that a start drawn at random has fewer centers."""
+    rows = [(i, 10, 1, 5.0) for i in range(500)] + [(600, 10, 1, 6.0), (601, 10, 2, 5.0), (602, 11, 1, 5.0)]
+    rfm = spark.createDataFrame(rows, "customer_id bigint, recency int, frequency bigint, monetary double")
+    found = {r.customer_id: r.segment for r in model_ops.customer_segments(rfm).collect()}
+    assert len(found) == 503 and set(found.values()) == {0, 1, 2, 3}
+    assert len({found[i] for i in range(500)}) == 1
+    few = model_ops.customer_segments(rfm.where("customer_id in (0, 1, 600)")).collect()
+    assert {r.segment for r in few} == {0, 1}
