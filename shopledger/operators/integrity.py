@@ -66,8 +66,8 @@ def check_unique(tables: Mapping[str, DataFrame], names=DATABASE_TABLES) -> Data
 
     Strings compare ignoring case and accents, without trimming; NULLs never
     collide. Counts are a grouped aggregate (combined map-side, so a hot value is
-    cheap) and the offending rows are found with a semi join on the repeated
-    values only.
+    cheap). A repeated primary key names its rows itself; the rows of another
+    repeated value are found with a semi join on the repeated values only.
     """
     parts = []
     for name, df in _tables(tables, names):
@@ -77,10 +77,12 @@ def check_unique(tables: Mapping[str, DataFrame], names=DATABASE_TABLES) -> Data
                               _key_value(name, column).alias("v")).where(F.col("v").isNotNull())
             repeated = (keyed.groupBy("v").agg(F.count(F.lit(1)).alias("n"))
                         .where(F.col("n") > 1).select("v"))
-            parts.append(keyed.join(repeated, "v", "left_semi")
-                         .select(F.lit(name).alias("table_name"), F.lit("unique").alias("rule"),
-                                 F.lit(column).alias("column_name"), "row_key")
-                         .dropDuplicates(["row_key"]))
+            found = (repeated.select(F.col("v").cast("bigint").alias("row_key"))
+                     if column == s.key else
+                     keyed.join(repeated, "v", "left_semi").dropDuplicates(["row_key"]))
+            parts.append(found.select(F.lit(name).alias("table_name"),
+                                      F.lit("unique").alias("rule"),
+                                      F.lit(column).alias("column_name"), "row_key"))
     return _union(parts)
 
 
