@@ -2,8 +2,8 @@
 
 from decimal import Decimal
 
-from shopledger.operators.integrity import check_unique
-from shopledger.schema import spec
+from shopledger.operators.integrity import all_violations, check_unique, count_violations
+from shopledger.schema import DATABASE_TABLES, spec
 
 
 def lines(spark, ids):
@@ -18,3 +18,13 @@ def test_a_repeated_key_is_found_by_counting_alone(spark, capsys):
         ("order_line", "unique", "order_item_id", 2), ("order_line", "unique", "order_item_id", 3)]
     found.explain()
     assert "Join" not in capsys.readouterr().out
+
+
+def test_the_audit_counts_a_repeated_key_once(spark):
+    tables = {n: spark.createDataFrame([], spec(n).schema) for n in DATABASE_TABLES}
+    tables["order_line"] = lines(spark, [1, 1, 1, 2, 2, 3])
+    counts = {(r.table_name, r.rule, r.column_name): r.violations
+              for r in count_violations(all_violations(tables)).collect()}
+    assert counts == {("order_line", "unique", "order_item_id"): 2,
+                      ("order_line", "foreign_key", "order_id"): 3,
+                      ("order_line", "foreign_key", "product_id"): 3}
