@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,46 +32,71 @@ def _reason(flag: Column, rule: str, column: str) -> Column:
     return F.when(flag, F.struct(F.lit(rule).alias("rule"), F.lit(column).alias("column_name")))
 
 
-def own_rule_reasons(rows: DataFrame, table: str) -> DataFrame:
-    """Adds ``_reasons``: the (rule, column) pairs the row breaks within its table.
+def _value(column: str, dtype: T.DataType) -> dict[str, Column]:
+    """The value of a key or reference as ``number`` or, for a text, as ``text``."""
+    is_text = isinstance(dtype, T.StringType)
+    return {"number": F.lit(None).cast("bigint") if is_text else F.col(column).cast("bigint"),
+            "text": F.col(column) if is_text else F.lit(None).cast("string")}
 
-    Uniqueness counts distinct rows, so an identical repeat is not a collision.
-    """
+
+def broken_values(rows: DataFrame, table: str, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """``rule, column_name, number, text``: each value that several of the distinct ``rows`` share in
+    a unique column, and each reference to no row of ``parents`` (the parent rows loaded)."""
+    s = spec(table)
+    types = dict(s.columns)
+    found = []
+    for c in s.unique_columns:
+        value = folded(c) if isinstance(types[c], T.StringType) else F.col(c)
+        repeated = (rows.where(F.col(c).isNotNull()).groupBy(value.alias(c))
+                    .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1))
+        # Collation belongs to the comparison, so texts are stored as plain ones.
+        plain = (repeated.withColumn(c, F.collate(c, "UTF8_BINARY"))
+                 if isinstance(types[c], T.StringType) else repeated)
+        found.append(("unique", c, plain))
+    for fk in s.foreign_keys:
+        keys = parents[fk.parent].select(F.col(fk.parent_column).alias(fk.column))
+        found.append(("foreign_key", fk.column,
+                      rows.where(F.col(fk.column).isNotNull()).select(fk.column).distinct()
+                      .join(keys, fk.column, "left_anti")))
+    parts = [values.select(F.lit(rule).alias("rule"), F.lit(c).alias("column_name"),
+                           *[v.alias(n) for n, v in _value(c, types[c]).items()])
+             for rule, c, values in found]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def with_reasons(rows: DataFrame, table: str, broken: DataFrame) -> DataFrame:
+    """Adds ``_reasons``: the (rule, column) pairs that a row breaks, given the ``broken`` values."""
     s = spec(table)
     lo, hi = SMALL_ID_RANGE
-    flagged = rows
+    types = dict(s.columns)
     checks = [_reason(F.col(c).isNull(), "not_null", c) for c in s.required_columns]
     checks += [_reason(F.coalesce(F.char_length(c) > n, F.lit(False)), "domain", c)
                for c, n in s.lengths.items()]
     checks += [_reason(F.coalesce(~F.col(c).between(lo, hi), F.lit(False)), "domain", c)
                for c in s.small_ids]
-    types = dict(s.columns)
-    for i, c in enumerate(s.unique_columns):
-        value = folded(c) if isinstance(types[c], T.StringType) else F.col(c)
-        counts = (rows.where(F.col(c).isNotNull()).groupBy(value.alias(f"_u{i}"))
-                  .agg(F.count(F.lit(1)).alias(f"_n{i}")))
-        flagged = flagged.withColumn(f"_u{i}", value).join(counts, f"_u{i}", "left")
-        checks.append(_reason(F.coalesce(F.col(f"_n{i}") > 1, F.lit(False)), "unique", c))
-    helper = [c for c in flagged.columns if c.startswith("_u") or c.startswith("_n")]
-    return flagged.withColumn("_reasons", F.array_compact(F.array(*checks))).drop(*helper)
-
-
-def reference_reasons(flagged: DataFrame, table: str,
-                      parents: Mapping[str, DataFrame]) -> DataFrame:
-    """Adds a 'foreign_key' reason for every non-NULL reference whose parent key is
-    missing from ``parents`` (the parent rows actually loaded)."""
-    s = spec(table)
-    out = flagged
-    for i, fk in enumerate(s.foreign_keys):
-        # Loaded parents have unique keys, so the join multiplies no row.
-        keys = parents[fk.parent].select(F.col(fk.parent_column).alias(f"_p{i}"),
-                                         F.lit(True).alias(f"_ok{i}"))
-        out = out.join(keys, out[fk.column] == keys[f"_p{i}"], "left").drop(f"_p{i}")
-        missing = F.col(fk.column).isNotNull() & F.col(f"_ok{i}").isNull()
-        out = (out.withColumn("_reasons", F.array_compact(F.concat(
-            F.col("_reasons"), F.array(_reason(missing, "foreign_key", fk.column)))))
-            .drop(f"_ok{i}"))
-    return out
+    flagged = rows
+    by_value = [("unique", c) for c in s.unique_columns]
+    by_value += [("foreign_key", fk.column) for fk in s.foreign_keys]
+    for i, (rule, c) in enumerate(by_value):
+        is_text = isinstance(types[c], T.StringType)
+        # Each broken value stands there once, so the join multiplies no row.
+        values = (broken.where((F.col("rule") == rule) & (F.col("column_name") == c))
+                  .select((folded("text") if is_text else F.col("number")).alias(f"_b{i}")))
+        flagged = flagged.join(values, (folded(c) if is_text else F.col(c)) == F.col(f"_b{i}"), "left")
+        checks.append(_reason(F.col(f"_b{i}").isNotNull(), rule, c))
+    return (flagged.withColumn("_reasons", F.array_compact(F.array(*checks)))
+            .select(*rows.columns, "_reasons"))
+
+
+def distinct_rows(rows: DataFrame, key: str, path: str) -> DataFrame:
+    """``rows`` with identical ones once. These share their key, so only rows with a repeated key
+    are compared; the repeated keys are stored under ``path``."""
+    (rows.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_n"))
+     .where(F.col("_n") > 1).select("_key").write.mode("overwrite").parquet(path))
+    repeated = rows.sparkSession.read.parquet(path)
+    same = F.col(key).eqNullSafe(F.col("_key"))
+    return rows.join(repeated, same, "left_anti").unionByName(
+        rows.join(repeated, same, "left_semi").distinct())
 
 
 def load_batch(spark: SparkSession, batch: Mapping[str, DataFrame], target: str,
@@ -78,21 +104,27 @@ def load_batch(spark: SparkSession, batch: Mapping[str, DataFrame], target: str,
     """Load a batch into the tables under ``target`` (``<target>/<table>``).
 
     Per table, parents first: fill omitted columns with defaults, de-duplicate
-    identical rows, attach every broken rule, stage the judged rows, append the
+    identical rows and stage them, attach every broken rule, append the
     clean rows whose key is not stored yet (so rerunning the batch adds nothing),
     and quarantine the rejected rows under ``<target>/_rejects/<table>`` with rule
     and column. Children are checked against the stored parent tables, which also
     cuts the lineage between tables. Returns ``table_name, loaded, rejected``.
+
+    Repeated keys and missing parents are found from single columns and stored. They are few
+    in most batches, so that Spark can send them to the rows instead of shuffling whole rows
+    for each rule.
     """
     loaded_tables: dict[str, DataFrame] = {}
     summaries = []
     for name in names:
         s = spec(name)
-        rows = apply_defaults(batch[name], name, now).distinct()
-        judged = reference_reasons(own_rule_reasons(rows, name), name, loaded_tables)
-        staging = f"{target}/_staging/{name}"
-        judged.write.mode("overwrite").parquet(staging)
-        staged = spark.read.parquet(staging)
+        staging, broken = f"{target}/_staging/{name}", f"{target}/_broken/{name}"
+        rows = distinct_rows(apply_defaults(batch[name], name, now), s.key,
+                             f"{target}/_repeated/{name}")
+        rows.write.mode("overwrite").parquet(staging)
+        rows = spark.read.schema(s.schema).parquet(staging)
+        broken_values(rows, name, loaded_tables).write.mode("overwrite").parquet(broken)
+        staged = with_reasons(rows, name, spark.read.parquet(broken))
         clean = staged.where(F.size("_reasons") == 0).drop("_reasons")
         path = f"{target}/{name}"
         if table_exists(spark, path):

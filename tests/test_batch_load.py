@@ -4,7 +4,7 @@ rerun adds nothing. All rows are made up for the test."""
 import datetime as dt
 from decimal import Decimal
 
-from shopledger.operators.loading import load_batch
+from shopledger.operators.loading import distinct_rows, load_batch, with_reasons
 from shopledger.schema import DATABASE_TABLES, spec
 from shopledger.sources.files import read_stored
 
@@ -56,3 +56,19 @@ def test_rejects_cascade_and_a_rerun_adds_nothing(spark, scratch):
         ("order_payment", 2, "foreign_key", "payment_method_id"),
         ("order_payment", 3, "foreign_key", "order_id"),
         ("shopper_note", 2, "foreign_key", "customer_id")}
+
+
+def test_whole_rows_are_not_shuffled_for_a_few_broken_ones(spark, scratch, capsys):
+    spark.createDataFrame([(n, n, 1, 1, Decimal(5), Decimal(0)) for n in (1, 2, 2, 3, None, None)],
+                          spec("order_line").schema).write.parquet(f"{scratch}/lines")
+    spark.createDataFrame([("foreign_key", "order_id", 3, None)],
+                          "rule string, column_name string, number bigint, text string") \
+        .write.parquet(f"{scratch}/broken")
+    lines = spark.read.parquet(f"{scratch}/lines")
+    rows = distinct_rows(lines, "order_item_id", f"{scratch}/repeated")
+    assert sorted(r.order_item_id or 0 for r in rows.collect()) == [0, 1, 2, 3]
+    judged = with_reasons(lines, "order_line", spark.read.parquet(f"{scratch}/broken"))
+    assert {r.order_item_id for r in judged.collect()
+            if ("foreign_key", "order_id") in map(tuple, r["_reasons"])} == {3}
+    judged.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
