@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from itertools import count
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
@@ -38,6 +39,7 @@ LATE_FEATURES = ["lead_hours", "order_method_id", "hour_of_day", "day_of_week",
 REPURCHASE_FEATURES = ["recency_days", "frequency", "monetary", "tenure_days",
                        "orders_last_90d", "orders_last_180d", "mean_gap_days"]
 SEGMENT_FEATURES = ["f_recency", "f_frequency", "f_monetary"]
+ROUNDS_KEPT = 10  # rounds of segmenting that a lost executor can cost
 
 
 def _gbt(features: list[str], seed: int = 7) -> Pipeline:
@@ -199,29 +201,40 @@ def customer_segments(rfm: DataFrame, k: int = 4, seed: int = 11) -> DataFrame:
     k-means (k-means|| start) gives the first centers; then assignment to the
     nearest center and recomputing the means alternate until no customer moves. A
     customer moves only to a center that is strictly nearer, so ties cannot go on. Each round
-    is one distributed pass; only the ``k`` centers reach the driver. No segment is empty if
-    ``k`` customers or more differ.
+    is one distributed pass over what the last one kept in memory, written to a checkpoint
+    now and then; only the ``k`` centers reach the driver. No segment is empty if ``k`` customers
+    or more differ.
     """
+    # Features are scaled by figures over all customers, so the orders would be summed up twice.
+    rfm = rfm.select("customer_id", "recency", "frequency", "monetary").persist()
     feats = segment_features(rfm).persist()
+    kept: list[DataFrame] = []
     try:
         assembler = VectorAssembler(inputCols=SEGMENT_FEATURES, outputCol="features")
         km = KMeans(k=k, seed=seed, maxIter=50, featuresCol="features").fit(
             assembler.transform(feats))
         centers = [list(map(float, c)) for c in km.clusterCenters()]
-        assigned = feats.withColumn("segment", _nearest(centers)).checkpoint()
-        moved = 1
-        while moved:
-            means = {r["segment"]: [r[f] for f in SEGMENT_FEATURES] for r in
-                     assigned.groupBy("segment").agg(*[F.avg(f).alias(f)
-                                                       for f in SEGMENT_FEATURES]).collect()}
+        assigned = feats.select("*", _nearest(centers).alias("segment"),
+                                F.lit(True).alias("_moved")).persist()
+        kept.append(assigned)
+        for round_number in count(1):
+            found = assigned.groupBy("segment").agg(
+                *[F.avg(f).alias(f) for f in SEGMENT_FEATURES], F.max("_moved").alias("_moved")).collect()
+            for earlier in kept[:-1]:
+                earlier.unpersist()
+            del kept[:-1]
+            if not any(r["_moved"] for r in found):
+                break
+            means = {r["segment"]: [r[f] for f in SEGMENT_FEATURES] for r in found}
             centers = _without_gaps(assigned, means, k)
             far = F.array(*[_distance(c) for c in centers])
             nearest = _nearest(centers)
-            moved_to = assigned.withColumn("_next", F.when(
-                F.get(far, nearest) < F.get(far, F.col("segment")), nearest)
-                .otherwise(F.col("segment"))).checkpoint()
-            moved = moved_to.where(F.col("_next") != F.col("segment")).limit(1).count()
-            assigned = moved_to.withColumn("segment", F.col("_next")).drop("_next")
+            moved = F.get(far, nearest) < F.get(far, F.col("segment"))
+            assigned = assigned.select(*feats.columns, F.when(moved, nearest).otherwise(
+                F.col("segment")).alias("segment"), moved.alias("_moved"))
+            if round_number % ROUNDS_KEPT == 0:
+                assigned = assigned.checkpoint()
+            kept.append(assigned.persist())
         order = (assigned.groupBy("segment").agg(F.avg(F.col("monetary").cast("double"))
                                                  .alias("_spend"))
                  .orderBy("_spend", "segment").collect())
@@ -230,4 +243,5 @@ def customer_segments(rfm: DataFrame, k: int = 4, seed: int = 11) -> DataFrame:
         return assigned.select("customer_id", relabel[F.col("segment")].cast("int")
                                .alias("segment")).checkpoint()
     finally:
-        feats.unpersist()
+        for frame in (rfm, feats, *kept):
+            frame.unpersist()

@@ -71,3 +71,14 @@ def test_no_segment_is_empty(spark):
     assert len({found[i] for i in range(500)}) == 1
     few = model_ops.customer_segments(rfm.where("customer_id in (0, 1, 600)")).collect()
     assert {r.segment for r in few} == {0, 1}
+
+
+def test_rounds_of_segmenting_stay_in_memory(spark, monkeypatch):
+    rows = [(i, i * i % 997, 1 + i % 37, float(i * 31 % 5003)) for i in range(3000)]
+    rfm = spark.createDataFrame(rows, "customer_id bigint, recency int, frequency bigint, monetary double")
+    written, means = [], []
+    checkpoint, group = type(rfm).checkpoint, type(rfm).groupBy
+    monkeypatch.setattr(type(rfm), "checkpoint", lambda *a: written.append(1) or checkpoint(*a))
+    monkeypatch.setattr(type(rfm), "groupBy", lambda *a: means.append(1) or group(*a))
+    assert model_ops.customer_segments(rfm).count() == 3000
+    assert len(means) > 2 and len(written) <= 1 + len(means) // model_ops.ROUNDS_KEPT
