@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +30,12 @@ def line_chunks(documents: DataFrame, text: Column, name: str) -> DataFrame:
                                 .otherwise(F.split(marked, CUT)))
 
 
+def _compared(lines: str) -> Column:
+    """Lines as they are compared: without line breaks, and without spaces at their ends."""
+    # Line breaks stand at the ends of lines only, and trimming spaces alone is fast.
+    return F.transform(lines, lambda x: F.trim(F.replace(x, F.lit("\n"), F.lit(" "))))
+
+
 def _words(line: Column, most: int) -> Column:
     """The number of words, ``most`` at most. Only unusual white space needs a pattern."""
     spaces = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit("")))
@@ -49,9 +57,9 @@ def _lengths(words: str, least_words: int) -> Column:
     return F.transform(words, length)
 
 
-def _chunks(documents: DataFrame, key: dict[str, Column], text: Column, least_words: int
-            ) -> DataFrame:
-    """``id, content, start, stop, key, check, longer``: the chunk that begins at each line.
+def _chunks(documents: DataFrame, key: dict[str, Column], text: Column, least_words: int,
+            hash_bits: int) -> DataFrame:
+    """``id, content, start, stop, key, longer``: the chunk that begins at each line.
 
     A chunk ends as soon as it has enough words, so its bounds depend on its own lines
     alone, wherever they stand in a text. Lines without words don't count. ``longer``
@@ -61,8 +69,8 @@ def _chunks(documents: DataFrame, key: dict[str, Column], text: Column, least_wo
     def chunk(i: Column, n: Column) -> list[Column]:
         last = i + n - 1
         return [(F.get("place", last) + 1).alias("stop"),
-                F.xxhash64(F.slice("marks", i + 1, n)).alias("key"),
-                F.hash(F.get("marks", i), F.get("marks", last)).alias("check")]
+                F.shiftrightunsigned(F.xxhash64(F.slice("marks", i + 1, n)), 64 - hash_bits)
+                .alias("key")]
 
     def begun(n: Column, i: Column) -> Column:
         following = F.coalesce(F.get("lengths", i + 1), F.size("lengths") - i)
@@ -78,12 +86,10 @@ def _chunks(documents: DataFrame, key: dict[str, Column], text: Column, least_wo
     # Each step is a column of its own: Spark computes one that is used twice only once.
     lines = (line_chunks(documents.select(text.alias("text"), *[c.alias(n) for n, c in key.items()]),
                          F.col("text"), "lines")
-             # Line breaks stand at the ends of lines only, and trimming spaces alone is fast.
-             .withColumn("lines", F.transform(
-                 "lines", lambda x: F.trim(F.replace(x, F.lit("\n"), F.lit(" ")))))
+             .withColumn("lines", _compared("lines"))
              # No line has enough words alone, so that a chunk has two lines with words.
              .select(*key, F.transform("lines", lambda x: _words(x, least_words - 1)).alias("words"),
-                     F.transform("lines", lambda x: F.struct(F.xxhash64(x), F.hash(x))).alias("marks"),
+                     F.transform("lines", lambda x: F.xxhash64(x)).alias("marks"),
                      F.sequence(F.lit(0), F.size("lines") - 1).alias("place"))
              .select(*key, *[with_words(c).alias(c) for c in ("words", "marks", "place")])
              .withColumn("lengths", _lengths("words", least_words)))
@@ -91,18 +97,58 @@ def _chunks(documents: DataFrame, key: dict[str, Column], text: Column, least_wo
             .where(F.col("key").isNotNull()))
 
 
-def _repeated(chunks: DataFrame) -> DataFrame:
-    """The chunks that documents with different ids have, with the ``first`` of these ids."""
-    shared = (chunks.groupBy("key", "check").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-              .where(F.col("first") < F.col("last"))
-              .select("key", F.col("check").alias("same"), "first"))
-    # As a range, the second hash is no join key: the rows of a frequent chunk can then be
-    # split among tasks, which a join dealt like the counts before it does not allow.
-    return chunks.join(shared, "key").where(F.col("check").between(F.col("same"), F.col("same")))
+def _repeated(chunks: DataFrame, stored: Callable[[DataFrame, str], DataFrame], name: str
+              ) -> DataFrame:
+    """The chunks whose hash occurs more than once: all that can have an equal."""
+    keys = chunks.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("key")
+    # Read from a file, the keys are not dealt like the counts, so that Spark can split the rows
+    # of a frequent chunk among tasks.
+    return chunks.join(stored(keys, f"{name}-keys"), "key")
+
+
+def _passages(documents: DataFrame, key: dict[str, Column], text: Column, chunks: DataFrame
+              ) -> DataFrame:
+    """``id, content, start, stop, key, passage``: chunks with their lines as compared."""
+    def passage(c: Column) -> Column:
+        lines = F.slice("lines", c["start"] + 1, c["stop"] - c["start"])
+        return F.array_join(F.filter(lines, lambda x: x != ""), "\n")
+
+    places = chunks.groupBy(*key).agg(F.collect_list(F.struct("start", "stop", "key")).alias("chunks"))
+    texts = documents.select(text.alias("text"), *[c.alias(n) for n, c in key.items()])
+    return (line_chunks(texts.join(places, [*key]), F.col("text"), "lines")
+            .withColumn("lines", _compared("lines"))
+            .select(*key, F.inline(F.transform("chunks", lambda c: F.struct(
+                c["start"].alias("start"), c["stop"].alias("stop"), c["key"].alias("key"),
+                passage(c).alias("passage"))))))
+
+
+def _equal(documents: DataFrame, key: dict[str, Column], text: Column, chunks: DataFrame,
+           stored: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """``id, content, start, stop, first``: the chunks whose lines documents with different ids
+    have, byte for byte, with the ``first`` of these ids.
+
+    Chunks with one hash nearly always have one text, and then the hash can stand for it. Where
+    they have several, each text is counted by itself.
+    """
+    ids = [F.min("id").alias("first"), F.max("id").alias("last")]
+    in_several = F.col("first") < F.col("last")
+    groups = stored(_passages(documents, key, text, chunks).groupBy("key", "passage").agg(*ids)
+                    .groupBy("key").agg(F.min("first").alias("first"), F.max("last").alias("last"),
+                                        (F.count(F.lit(1)) == 1).alias("alike"))
+                    .where(in_several), "groups")
+    columns = [*key, "start", "stop", "first"]
+    equal = chunks.join(groups.where("alike"), "key").select(*columns)
+    mixed = groups.where(~F.col("alike")).select("key")
+    if mixed.isEmpty():
+        return equal
+    apart = stored(_passages(documents, key, text, chunks.join(mixed, "key", "left_semi")), "mixed")
+    firsts = stored(apart.groupBy("passage").agg(*ids).where(in_several), "mixed-groups")
+    return equal.unionByName(apart.join(firsts, "passage").select(*columns))
 
 
 def without_shared_passages(documents: DataFrame, *, least_words: int = 12,
-                            id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                            id_col: str = "doc_id", text_col: str = "text",
+                            hash_bits: int = 64) -> DataFrame:
     """All rows and columns, with passages that other documents have too cut from the text.
 
     A passage is any run of two or more whole lines with at least ``least_words`` words
@@ -112,8 +158,9 @@ def without_shared_passages(documents: DataFrame, *, least_words: int = 12,
     id, which come last. Null texts stay null.
 
     Chunks of lines are hashed once and stored, then counted by a grouped aggregate, so
-    one that a third of all documents share costs a row per task. They are compared by
-    96 bits of hashes. Texts are shuffled once, to meet what is to be cut from them.
+    one that a third of all documents share costs a row per task. Those whose hash of
+    ``hash_bits`` bits repeats are then compared byte for byte. Texts are shuffled twice: to take
+    these chunks from them, and to meet what is to be cut.
     """
     spark = documents.sparkSession
     text = F.col(text_col).cast("string")
@@ -123,18 +170,17 @@ def without_shared_passages(documents: DataFrame, *, least_words: int = 12,
 
     def stored(rows: DataFrame, name: str) -> DataFrame:
         # Hashes hardly repeat, so looking them up in a dictionary is lost work.
-        rows.write.options(**{f"parquet.enable.dictionary#{c}": "false" for c in ("key", "check")}) \
-            .parquet(f"{folder}/{name}")
+        rows.write.option("parquet.enable.dictionary#key", "false").parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    chunks = stored(_chunks(documents, key, text, max(least_words, 2)), "chunks")
-    repeated = stored(_repeated(chunks).drop("key", "check", "same"), "repeated")
+    chunks = stored(_chunks(documents, key, text, max(least_words, 2), hash_bits), "chunks")
+    repeated = stored(_repeated(chunks, stored, "chunks"), "repeated")
     # A longer chunk can only repeat where the one that begins it does.
-    longer = _repeated(repeated.select("id", "content", "start", F.inline("longer")))
-    place = F.struct("start", "stop").alias("place")
-    gone = (repeated.select(*key, "first", place)
-            .unionByName(longer.select(*key, "first", place)).where(F.col("id") > F.col("first"))
-            .groupBy(*key).agg(F.sort_array(F.collect_set("place")).alias("gone")))
+    longer = stored(_repeated(repeated.select(*key, "start", F.inline("longer")), stored, "longer"),
+                    "longer")
+    equal = _equal(documents, key, text, repeated.drop("longer").unionByName(longer), stored)
+    gone = (equal.where(F.col("id") > F.col("first")).groupBy(*key)
+            .agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("gone")))
     # The caller's columns stay apart from these in a struct, whatever their names.
     others = F.struct(*[F.col(f"`{c}`") for c in documents.columns if c != text_col]).alias("row")
     rows = documents.select(others, text.alias("text"), *[c.alias(n) for n, c in key.items()])

@@ -92,6 +92,9 @@ def test_cuts_are_all_shared_runs_of_enough_words(spark):
     rows = [(i, "\n".join(doc)) for i, doc in enumerate(docs)]
     result = without_shared_passages(documents(spark, rows)).collect()
     assert {r.doc_id: r.text.splitlines() for r in result} == want
+    # With so few hashes nearly all stand for several texts, which only their bytes tell apart.
+    result = without_shared_passages(documents(spark, rows), hash_bits=4).collect()
+    assert {r.doc_id: r.text.splitlines() for r in result} == want
 
 
 def test_blank_lines_marks_and_column_names(spark):
