@@ -10,12 +10,14 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shopledger.llm.tokenizer import in_slices
 
 ALTERNATIVES = 64
+BYTES_INDEXED = 1 << 18  # of text at once; the index takes some twenty times as much memory
 
 
 def required_strings(pattern: str) -> list[set[str]]:
@@ -145,7 +147,8 @@ SPANS_ARROW = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()),
 
 def find_spans(texts: pa.Array, rules: Sequence[Rule], index: TrigramIndex) -> Iterator[list]:
     """All spans of each text as ``(start, rule's number, end)``, sorted."""
-    for block in in_slices(pa.RecordBatch.from_arrays([texts.fill_null("")], ["t"]), 0):
+    for block in in_slices(pa.RecordBatch.from_arrays([texts.fill_null("")], ["t"]), 0,
+                          BYTES_INDEXED):
         strings = block.column(0).to_pylist()
         chosen = index.candidates([t.encode() for t in strings], rules)
         found = [[] for _ in strings]
@@ -182,14 +185,18 @@ def redacted(text: Column, rules: Sequence[Rule] = RULES, mark: str = "[secret]"
     @F.arrow_udf("string")
     def replace(texts: pa.Array) -> pa.Array:
         held or held.append(TrigramIndex(rules))
-        out = []
-        for text, spans in zip(texts, find_spans(texts, rules, held[0]), strict=True):
-            text, parts, done = text.as_py(), [], 0
+        changed, new = np.zeros(len(texts), bool), []
+        for i, spans in enumerate(find_spans(texts, rules, held[0])):
+            if not spans:
+                continue
+            text, parts, done = texts[i].as_py(), [], 0
             for start, _, end in spans:
                 if start >= done:
                     parts += [text[done:start], mark]
                 done = max(done, end)
-            out.append("".join([*parts, text[done:]]) if spans else text)
-        return pa.array(out, pa.string())
+            changed[i] = True
+            new.append("".join([*parts, text[done:]]))
+        # Texts without secrets, which most are, never become Python strings all at once.
+        return pc.replace_with_mask(texts, pa.array(changed), pa.array(new, texts.type)) if new else texts
 
     return replace(text)
