@@ -57,72 +57,88 @@ def _lengths(words: str, least_words: int) -> Column:
     return F.transform(words, length)
 
 
-def _chunks(documents: DataFrame, key: dict[str, Column], text: Column, least_words: int,
-            hash_bits: int) -> DataFrame:
-    """``id, content, start, stop, key, longer``: the chunk that begins at each line.
+def _with_words(column: str) -> Column:
+    """What ``column`` has for the lines with words; lines without words don't count."""
+    return F.when(F.array_contains("words", 0), F.filter(
+        column, lambda _, i: F.get("words", i) > 0)).otherwise(F.col(column))
 
-    A chunk ends as soon as it has enough words, so its bounds depend on its own lines
-    alone, wherever they stand in a text. Lines without words don't count. ``longer``
-    has the chunks from the same line that end before the next line's chunk does: the last
-    lines of a shared passage may lie in no other.
+
+def _boundaries(documents: DataFrame, key: dict[str, Column], text: Column, least_words: int
+                ) -> DataFrame:
+    """``id, content, boundary, start, stop``: what the chunks of a text have in common.
+
+    A chunk begins at each line and ends as soon as it has enough words. A hash of two lines rolls
+    over the text, and a chunk's boundary is where it is least in the chunk. So equal chunks
+    have equal boundaries, wherever they stand, and neighbours mostly share one: those
+    from the ``start``-th to the one before the ``stop``-th.
     """
-    def chunk(i: Column, n: Column) -> list[Column]:
-        last = i + n - 1
-        return [(F.get("place", last) + 1).alias("stop"),
-                F.shiftrightunsigned(F.xxhash64(F.slice("marks", i + 1, n)), 64 - hash_bits)
-                .alias("key")]
-
-    def begun(n: Column, i: Column) -> Column:
-        following = F.coalesce(F.get("lengths", i + 1), F.size("lengths") - i)
-        longer = F.when(following > n, F.transform(
-            F.sequence(n + 1, following), lambda m: F.struct(*chunk(i, m))))
-        return F.when(n.isNotNull(), F.struct(F.get("place", i).alias("start"), *chunk(i, n),
-                                              longer.alias("longer")))
-
-    def with_words(column: str) -> Column:
-        return F.when(F.array_contains("words", 0), F.filter(
-            column, lambda _, i: F.get("words", i) > 0)).otherwise(F.col(column))
+    def rolled(line: Column, i: Column) -> Column:
+        turned = F.shiftleft(line, 7).bitwiseOR(F.shiftrightunsigned(line, 57))
+        return turned.bitwiseXOR(F.get("marks", i + 1))
+
+    def least(lines: Column, i: Column) -> Column:
+        # Named twice, ``rolled`` is computed once for each text and not for each line.
+        return F.when(lines == 2, F.get("rolled", i)).otherwise(
+            F.array_min(F.slice("rolled", i + 1, lines - 1)))
+
+    def begins(least: Column, i: Column) -> Column:
+        return F.when((i == 0) | (least != F.get("least", i - 1)), i)
 
     # Each step is a column of its own: Spark computes one that is used twice only once.
-    lines = (line_chunks(documents.select(text.alias("text"), *[c.alias(n) for n, c in key.items()]),
-                         F.col("text"), "lines")
-             .withColumn("lines", _compared("lines"))
-             # No line has enough words alone, so that a chunk has two lines with words.
-             .select(*key, F.transform("lines", lambda x: _words(x, least_words - 1)).alias("words"),
-                     F.transform("lines", lambda x: F.xxhash64(x)).alias("marks"),
-                     F.sequence(F.lit(0), F.size("lines") - 1).alias("place"))
-             .select(*key, *[with_words(c).alias(c) for c in ("words", "marks", "place")])
-             .withColumn("lengths", _lengths("words", least_words)))
-    return (lines.select(*key, F.inline(F.transform("lengths", begun)))
-            .where(F.col("key").isNotNull()))
-
-
-def _repeated(chunks: DataFrame, stored: Callable[[DataFrame, str], DataFrame], name: str
-              ) -> DataFrame:
-    """The chunks whose hash occurs more than once: all that can have an equal."""
-    keys = chunks.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("key")
-    # Read from a file, the keys are not dealt like the counts, so that Spark can split the rows
-    # of a frequent chunk among tasks.
-    return chunks.join(stored(keys, f"{name}-keys"), "key")
-
-
-def _passages(documents: DataFrame, key: dict[str, Column], text: Column, chunks: DataFrame
-              ) -> DataFrame:
-    """``id, content, start, stop, key, passage``: chunks with their lines as compared."""
-    def passage(c: Column) -> Column:
-        lines = F.slice("lines", c["start"] + 1, c["stop"] - c["start"])
-        return F.array_join(F.filter(lines, lambda x: x != ""), "\n")
-
-    places = chunks.groupBy(*key).agg(F.collect_list(F.struct("start", "stop", "key")).alias("chunks"))
+    return (line_chunks(documents.select(text.alias("text"), *[c.alias(n) for n, c in key.items()]),
+                        F.col("text"), "lines")
+            .withColumn("lines", _compared("lines"))
+            # No line has enough words alone, so that a chunk has two lines with words.
+            .select(*key, F.transform("lines", lambda x: _words(x, least_words - 1)).alias("words"),
+                    F.transform("lines", lambda x: F.xxhash64(x)).alias("marks"))
+            .select(*key, *[_with_words(c).alias(c) for c in ("words", "marks")])
+            .select(*key, F.array_compact(_lengths("words", least_words)).alias("lengths"),
+                    F.transform("marks", rolled).alias("rolled"))
+            .select(*key, F.transform("lengths", least).alias("least"))
+            .withColumn("starts", F.array_compact(F.transform("least", begins)))
+            .select(*key, F.inline(F.transform("starts", lambda start, i: F.struct(
+                F.get("least", start).alias("boundary"), start.alias("start"),
+                F.coalesce(F.get("starts", i + 1), F.size("least")).alias("stop"))))))
+
+
+def _repeated(boundaries: DataFrame, stored: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """The boundaries that occur more than once: only around them can chunks have an equal."""
+    hashes = (boundaries.groupBy("boundary").agg(F.count(F.lit(1)).alias("n"))
+              .where(F.col("n") > 1).select("boundary"))
+    # Read from a file, the hashes are not dealt like the counts, so that Spark can split the rows
+    # of a frequent boundary among tasks.
+    return boundaries.join(stored(hashes, "repeated"), "boundary")
+
+
+def _chunks(documents: DataFrame, key: dict[str, Column], text: Column, boundaries: DataFrame,
+            least_words: int, hash_bits: int) -> DataFrame:
+    """``id, content, start, stop, key, passage``: the chunks around ``boundaries`` with their lines
+    as compared, and a hash of these.
+
+    Also those from the same line that end before the next line's chunk does: the last
+    lines of a shared passage may lie in no other.
+    """
+    def begun(i: Column) -> Column:
+        least = F.get("lengths", i)
+        most = F.coalesce(F.get("lengths", i + 1), F.size("lengths") - i)
+        return F.transform(F.sequence(least, F.greatest(least, most)), lambda n: F.struct(
+            F.get("place", i).alias("start"), (F.get("place", i + n - 1) + 1).alias("stop"),
+            F.array_join(F.slice("lines", i + 1, n), "\n").alias("passage")))
+
+    places = boundaries.groupBy(*key).agg(F.flatten(F.collect_list(
+        F.sequence("start", F.col("stop") - 1))).alias("begin"))
     texts = documents.select(text.alias("text"), *[c.alias(n) for n, c in key.items()])
     return (line_chunks(texts.join(places, [*key]), F.col("text"), "lines")
             .withColumn("lines", _compared("lines"))
-            .select(*key, F.inline(F.transform("chunks", lambda c: F.struct(
-                c["start"].alias("start"), c["stop"].alias("stop"), c["key"].alias("key"),
-                passage(c).alias("passage"))))))
+            .select(*key, "begin", "lines", F.sequence(F.lit(0), F.size("lines") - 1).alias("place"),
+                    F.transform("lines", lambda x: _words(x, least_words - 1)).alias("words"))
+            .select(*key, "begin", *[_with_words(c).alias(c) for c in ("lines", "place", "words")])
+            .withColumn("lengths", _lengths("words", least_words))
+            .select(*key, F.inline(F.flatten(F.transform("begin", begun))))
+            .withColumn("key", F.shiftrightunsigned(F.xxhash64("passage"), 64 - hash_bits)))
 
 
-def _equal(documents: DataFrame, key: dict[str, Column], text: Column, chunks: DataFrame,
+def _equal(chunks: DataFrame, key: dict[str, Column],
            stored: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """``id, content, start, stop, first``: the chunks whose lines documents with different ids
     have, byte for byte, with the ``first`` of these ids.
@@ -132,7 +148,7 @@ def _equal(documents: DataFrame, key: dict[str, Column], text: Column, chunks: D
     """
     ids = [F.min("id").alias("first"), F.max("id").alias("last")]
     in_several = F.col("first") < F.col("last")
-    groups = stored(_passages(documents, key, text, chunks).groupBy("key", "passage").agg(*ids)
+    groups = stored(chunks.groupBy("key", "passage").agg(*ids)
                     .groupBy("key").agg(F.min("first").alias("first"), F.max("last").alias("last"),
                                         (F.count(F.lit(1)) == 1).alias("alike"))
                     .where(in_several), "groups")
@@ -141,7 +157,7 @@ def _equal(documents: DataFrame, key: dict[str, Column], text: Column, chunks: D
     mixed = groups.where(~F.col("alike")).select("key")
     if mixed.isEmpty():
         return equal
-    apart = stored(_passages(documents, key, text, chunks.join(mixed, "key", "left_semi")), "mixed")
+    apart = stored(chunks.join(mixed, "key", "left_semi"), "mixed")
     firsts = stored(apart.groupBy("passage").agg(*ids).where(in_several), "mixed-groups")
     return equal.unionByName(apart.join(firsts, "passage").select(*columns))
 
@@ -157,10 +173,10 @@ def without_shared_passages(documents: DataFrame, *, least_words: int = 12,
     the others lose it. Rows with equal ids count as one document, and so do those with a null
     id, which come last. Null texts stay null.
 
-    Chunks of lines are hashed once and stored, then counted by a grouped aggregate, so
-    one that a third of all documents share costs a row per task. Those whose hash of
-    ``hash_bits`` bits repeats are then compared byte for byte. Texts are shuffled twice: to take
-    these chunks from them, and to meet what is to be cut.
+    A rolling hash sets boundaries in the texts by their content. These are counted by a grouped
+    aggregate, so one that a third of all documents share costs a row per task. Chunks of lines around
+    those that repeat are then grouped by a hash of ``hash_bits`` bits and compared byte for byte.
+    Texts are shuffled twice: to take these chunks from them, and to meet what is to be cut.
     """
     spark = documents.sparkSession
     text = F.col(text_col).cast("string")
@@ -170,15 +186,15 @@ def without_shared_passages(documents: DataFrame, *, least_words: int = 12,
 
     def stored(rows: DataFrame, name: str) -> DataFrame:
         # Hashes hardly repeat, so looking them up in a dictionary is lost work.
-        rows.write.option("parquet.enable.dictionary#key", "false").parquet(f"{folder}/{name}")
+        (rows.write.option("parquet.enable.dictionary#key", "false")
+         .option("parquet.enable.dictionary#boundary", "false").parquet(f"{folder}/{name}"))
         return spark.read.parquet(f"{folder}/{name}")
 
-    chunks = stored(_chunks(documents, key, text, max(least_words, 2), hash_bits), "chunks")
-    repeated = stored(_repeated(chunks, stored, "chunks"), "repeated")
-    # A longer chunk can only repeat where the one that begins it does.
-    longer = stored(_repeated(repeated.select(*key, "start", F.inline("longer")), stored, "longer"),
-                    "longer")
-    equal = _equal(documents, key, text, repeated.drop("longer").unionByName(longer), stored)
+    least_words = max(least_words, 2)
+    boundaries = stored(_boundaries(documents, key, text, least_words), "boundaries")
+    chunks = stored(_chunks(documents, key, text, _repeated(boundaries, stored), least_words,
+                            hash_bits), "chunks")
+    equal = _equal(chunks, key, stored)
     gone = (equal.where(F.col("id") > F.col("first")).groupBy(*key)
             .agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("gone")))
     # The caller's columns stay apart from these in a struct, whatever their names.

@@ -2,7 +2,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from shopledger.llm.line_chunks import line_chunks, without_shared_passages
+from shopledger.llm.line_chunks import _boundaries, line_chunks, without_shared_passages
 from tests.llm.cases import documents
 
 
@@ -113,3 +113,12 @@ def test_blank_lines_marks_and_column_names(spark):
     for r, (i, text, s, n) in zip(result, rows, strict=True):
         assert tuple(r)[2:] == (s, s, n, n, s, n, s, n)
         assert i == 0 or r.text == text.replace(passage, "")
+
+
+def test_a_passage_has_the_same_boundaries_wherever_it_stands(spark):
+    passage = [" ".join(s.split()[:3]) for s in sentences(6, 40)]
+    rows = [(i, "\n".join([*sentences(50 + i, i), *passage, *sentences(60 + i, 3)])) for i in range(5)]
+    found = _boundaries(documents(spark, rows), {"id": F.col("doc_id")}, F.col("text"), 12).collect()
+    marks = [{r.boundary for r in found if r.id == i} for i, _ in rows]
+    # A chunk has four of these lines, with three places for a boundary.
+    assert 12 < len(set.intersection(*marks)) < 30
