@@ -1,8 +1,7 @@
 """Order lines and per-order totals: the shared base of every revenue figure.
 
 Lines arrive with identical repeated rows (the same ``order_item_id`` delivered
-twice). They are removed with a keyed de-duplication whose map-side partial
-aggregation also absorbs a hot group of copies. Revenue is then summed per order
+twice). They are removed with a keyed de-duplication over parts of bounded size. Revenue is then summed per order
 before any join, so a join to orders or payments never multiplies a sum and the
 join sides hold one row per order.
 """
@@ -16,11 +15,17 @@ from shopledger.functions import money
 
 ORDER_COLUMNS = ["order_id", "order_date", "required_date", "shipped_date", "employee_id",
                  "customer_id", "order_status_id"]
+LINES_PER_TASK = 250_000
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per ``order_item_id``; repeats are identical copies."""
-    return lines.dropDuplicates(["order_item_id"])
+    """One row per ``order_item_id``; repeats are identical copies.
+
+    Few lines are repeated, so a task that looks for copies holds nearly all lines it reads. They
+    are dealt out by id first, so that this memory doesn't grow with the table.
+    """
+    parts = 1 + lines.count() // LINES_PER_TASK
+    return lines.repartition(parts, "order_item_id").dropDuplicates(["order_item_id"])
 
 
 def line_amounts(lines: DataFrame) -> DataFrame:

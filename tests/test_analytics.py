@@ -5,6 +5,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from shopledger.operators import lines as lines_ops
 from shopledger.operators import sequences
 from shopledger.operators import trust as trust_ops
 from shopledger.plans import analytics, trust
@@ -118,3 +119,11 @@ def test_late_arrivals_do_not_depend_on_ranges(spark, odd):
     one = sorted(sequences.late_order_arrivals(orders).collect())
     many = sorted(sequences.late_order_arrivals(orders, ranges=50).collect())
     assert one == many and len(one) > 0
+
+
+def test_copies_of_lines_are_removed_in_parts_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(lines_ops, "LINES_PER_TASK", 100)
+    rows = spark.range(2000).selectExpr("id AS order_item_id", "id % 7 AS order_id")
+    found = lines_ops.distinct_lines(rows.unionByName(rows))
+    parts = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(parts) == 2000 and max(parts) < 100
