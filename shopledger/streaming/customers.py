@@ -12,11 +12,15 @@ starting customer table) and merged into two upsert logs:
   stays), matching "the earliest create wins".
 
 Rejected changes are written per batch to a side table with their reason.
+
+What a batch is judged by is kept until the batch is applied: winners, losers and rejects are all
+read from it, and comparing emails with the whole customer table costs most of the time.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +33,9 @@ from shopledger.streaming.sinks import BATCH, read_latest, run_to_end, table_str
 
 NO_SEQ = -(2 ** 62)
 
+#: Keeps a frame's rows until the batch is applied.
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def _seq(f: str) -> str:
     return f"{f}_seq"
@@ -43,8 +50,8 @@ def _write_rejects(df: DataFrame, batch_id: int, path: str) -> None:
      .partitionBy(BATCH).parquet(path))
 
 
-def _apply_patches(spark, batch, batch_id, customers, existing_path) -> DataFrame:
-    judged = _judge_updates(customers, batch)
+def _apply_patches(spark, batch, batch_id, customers, existing_path, keep: Keep) -> DataFrame:
+    judged = keep(_judge_updates(customers, batch))
     ok = judged.where(F.col("reason").isNull())
     patch = ok.groupBy("customer_id").agg(*[
         agg for f in PATCHED_FIELDS for agg in (
@@ -76,22 +83,23 @@ def _apply_patches(spark, batch, batch_id, customers, existing_path) -> DataFram
 
 
 def _apply_creates(spark, batch, batch_id, customers, created_path, now,
-                   start_after: int) -> DataFrame:
+                   start_after: int, keep: Keep) -> DataFrame:
     creates = batch.where(normalized_op("op") == "create")
     missing = (F.col("first_name").isNull() | F.col("last_name").isNull()
                | F.col("email").isNull())
     stored = (customers.where(F.col("email").isNotNull())
               .select(folded("email").alias("_ek")).distinct().withColumn("_stored", F.lit(True)))
-    complete = (creates.where(~missing).withColumn("_ek", folded("email"))
-                .join(stored, "_ek", "left"))
+    complete = keep(creates.where(~missing).withColumn("_ek", folded("email"))
+                    .join(stored, "_ek", "left"))
     free = complete.where(F.col("_stored").isNull()).drop("_stored")
     best = free.groupBy("_ek").agg(F.min_by("change_id", F.struct("seq", "change_id"))
                                    .alias("_best"))
-    cands = free.join(best, "_ek").where(F.col("change_id") == F.col("_best")).drop("_best")
+    ranked = keep(free.join(best, "_ek"))
+    cands = ranked.where(F.col("change_id") == F.col("_best")).drop("_best")
     rejected = [creates.where(missing).withColumn("reason", F.lit("missing_field")),
                 complete.where(F.col("_stored").isNotNull()).drop("_ek", "_stored")
                 .withColumn("reason", F.lit("email_taken")),
-                free.join(best, "_ek").where(F.col("change_id") != F.col("_best"))
+                ranked.where(F.col("change_id") != F.col("_best"))
                 .drop("_ek", "_best").withColumn("reason", F.lit("email_taken"))]
     current = read_latest(spark, created_path, ["customer_id"], before=batch_id)
     fields = ["first_name", "last_name", "email", "phone"]
@@ -103,7 +111,7 @@ def _apply_creates(spark, batch, batch_id, customers, created_path, now,
                               F.col("seq").alias("_held_seq"),
                               F.col("change_id").alias("_held_change"),
                               folded("email").alias("_ek"))
-        joined = cands.join(held, "_ek", "left")
+        joined = keep(cands.join(held, "_ek", "left"))
         lost = joined.where(F.col("_held_seq").isNotNull() & (F.col("seq") > F.col("_held_seq")))
         rejected.append(lost.select(*batch.columns).withColumn("reason", F.lit("email_taken")))
         displaced = (joined.where(F.col("_held_seq").isNotNull()
@@ -139,16 +147,23 @@ def stream_customer_changes(spark: SparkSession, source: str, customers: DataFra
     changes = table_stream(spark, source, "shopper_change", max_files_per_trigger)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        kept: list[DataFrame] = []
+
+        def keep(frame: DataFrame) -> DataFrame:
+            kept.append(frame.persist())
+            return kept[-1]
+
         try:
+            batch = keep(batch)
             rejects = _apply_patches(spark, batch, batch_id, customers,
-                                     f"{state_path}/existing")
+                                     f"{state_path}/existing", keep)
             rejects = rejects.select("change_id", "seq", "op", "reason").unionByName(
                 _apply_creates(spark, batch, batch_id, customers, f"{state_path}/created",
-                               now, start_after))
+                               now, start_after, keep))
             _write_rejects(rejects, batch_id, f"{state_path}/rejects")
         finally:
-            batch.unpersist()
+            for frame in reversed(kept):
+                frame.unpersist()
 
     query = (changes.dropDuplicates(["change_id"]).writeStream
              .option("checkpointLocation", checkpoint)

@@ -38,11 +38,14 @@ def table_file_glob(location: str, table: str) -> str:
 def write_upserts(batch: DataFrame, batch_id: int, path: str) -> None:
     """Store one micro-batch of changed rows under its own batch folder; a batch
     without rows writes nothing."""
-    if batch.isEmpty():
-        return
-    (batch.withColumn(BATCH, F.lit(batch_id).cast("long"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BATCH).parquet(path))
+    batch = batch.persist()  # else looking for rows would work them out once more
+    try:
+        if not batch.isEmpty():
+            (batch.withColumn(BATCH, F.lit(batch_id).cast("long"))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(BATCH).parquet(path))
+    finally:
+        batch.unpersist()
 
 
 def read_latest(spark: SparkSession, path: str, keys: list[str],

@@ -135,3 +135,20 @@ def test_unpaid_orders_whatever_the_arrival(spark, sf001, scratch):
         log = spark.read.parquet(f"{work}/table/alerts").groupBy("order_id").agg(
             F.sum(F.when(F.col("open"), 1).otherwise(-1)).alias("n"))
         assert {r.n for r in log.collect()} <= {0, 1}
+
+
+def test_customer_changes_are_judged_once_a_batch(spark, sf0001, scratch):
+    """Rejects, winners and patches come from the same judged changes, so one batch reads the
+    customer table a few times, not once for each of its results."""
+    t = read_tables(spark, sf0001)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    stored = t["shopper"].mapInArrow(counted, t["shopper"].schema)
+    customers.stream_customer_changes(spark, f"{sf0001}/shopper_change.parquet*", stored,
+                                      f"{scratch}/state", f"{scratch}/checkpoint", NOW)
+    assert 0 < read.value <= 6 * t["shopper"].count()
