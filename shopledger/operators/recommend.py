@@ -6,8 +6,8 @@ those of all customers. A customer is then given the first products of the group
 they lack.
 
 No step pairs products with each other or customers with the catalog. Someone who bought
-``n`` products finds ``count`` new ones among the first ``n + count`` of the ranking, so the rows
-compared are the purchases themselves and ``count`` more for each customer.
+``n`` products finds ``count`` new ones among the first ``n + count`` of the ranking. Most find them
+near its top, so only those who don't are compared with the ranking as deep as that.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from shopledger.operators.models import store_model
 from shopledger.operators.running import running
 
 GROUPS = 16
+TOP = 100  # places of each ranking in which new products are looked for first
 
 
 def first_purchases(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -80,19 +81,34 @@ def ranked_products(bought: DataFrame, members: DataFrame, products: DataFrame,
 
 
 def first_unbought(ranking: DataFrame, members: DataFrame, bought: DataFrame,
-                   count: int = 10) -> DataFrame:
+                   count: int = 10, top: int = TOP) -> DataFrame:
     """``customer_id, rank, product_id``: the first ``count`` products of the group's ranking that
     each member hasn't bought; fewer only if the catalog has no more."""
+    first = ranking.where(F.col("position") <= top)  # few rows for each group, whatever the catalog
+    lists = first.groupBy("group").agg(F.array_sort(F.collect_list(F.struct("position", "product_id")))
+                                       .getField("product_id").alias("first"))
+    had = (bought.join(F.broadcast(first.select("product_id").distinct()), "product_id", "left_semi")
+           .groupBy("customer_id").agg(F.collect_set("product_id").alias("had")))
+    new = F.array_except("first", F.coalesce("had", F.array().cast("array<bigint>")))
+    seen = (members.join(had, "customer_id", "left").join(F.broadcast(lists), "group")
+            .select("customer_id", "group", F.slice(new, 1, count).alias("new")).checkpoint())
+    found = (seen.where(F.size("new") == count)
+             .select("customer_id", F.posexplode("new").alias("rank", "product_id"))
+             .withColumn("rank", F.col("rank") + 1))
+
+    others = seen.where(F.size("new") < count).select("customer_id", "group")
+    bought = bought.join(others, "customer_id", "left_semi")
     reach = (bought.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"))
-             .join(members, "customer_id")
+             .join(others, "customer_id")
              .select("customer_id", "group",
                      F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("n") + count))
                      .alias("position")))
     order = Window.partitionBy("customer_id").orderBy("position")
-    return (reach.join(ranking, ["group", "position"])
-            .join(bought, ["customer_id", "product_id"], "left_anti")
-            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
-            .select("customer_id", "rank", "product_id"))
+    return found.unionByName(
+        reach.join(ranking, ["group", "position"])
+        .join(bought, ["customer_id", "product_id"], "left_anti")
+        .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
+        .select("customer_id", "rank", "product_id"))
 
 
 def hit_share(recommended: DataFrame, later: DataFrame) -> float | None:
@@ -109,8 +125,9 @@ def product_recommendations(spark: SparkSession, orders: DataFrame, lines: DataF
     """``count`` new products for each customer who bought one before ``cutoff``.
 
     Only purchases before ``cutoff`` are learned from. Under the new folder ``path`` are stored the
-    customers' groups, the rankings and the fitted models, with the share of customers whose next
-    new products include a recommended one, beside the share that best sellers reach.
+    customers' groups, the rankings, the best sellers and the fitted models, with the share of
+    customers whose next new products include a recommended one, beside the share that best
+    sellers reach.
     """
     first_purchases(orders, lines, products).write.parquet(f"{path}/purchases")
     purchases = spark.read.parquet(f"{path}/purchases")
@@ -125,9 +142,14 @@ def product_recommendations(spark: SparkSession, orders: DataFrame, lines: DataF
     found = spark.read.parquet(f"{path}/recommendations")
     if factors:
         later = (purchases.where(F.col("bought_at") >= F.lit(cutoff))
-                 .join(members, "customer_id", "left_semi"))
-        best = first_unbought(ranked_products(bought, alone, products, groups=1), alone, bought, count)
+                 .join(members, "customer_id", "left_semi")).persist()
+        everyone = members.withColumn("group", F.lit(0))
+        ranked_products(bought, everyone, products, groups=1).write.parquet(f"{path}/best_sellers")
+        # Best sellers are only compared, so just those who buy again need a list of them.
+        best = first_unbought(spark.read.parquet(f"{path}/best_sellers"),
+                              everyone.join(later, "customer_id", "left_semi"), bought, count)
         factors.write().save(f"{path}/factors")
         store_model(spark, split, path, {"hit_share": hit_share(found, later),
                                          "best_sellers_hit_share": hit_share(best, later)})
+        later.unpersist()
     return found

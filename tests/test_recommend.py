@@ -51,6 +51,18 @@ def test_groups_rank_by_their_own_buyers(spark):
     assert lists == {1: [2, 3, 4, 5], 2: [3, 4, 5], 3: [4, 1, 2, 5], 4: [1, 2, 5]}
 
 
+def test_new_products_are_the_same_however_deep_the_first_look(spark):
+    """Customer 1 has bought the first 30 products, customer 2 only one."""
+    ranking = spark.range(1, 61).selectExpr("0 as group", "id as position", "100 - id as product_id")
+    bought = spark.createDataFrame([(1, 100 - i) for i in range(1, 31)] + [(2, 98)],
+                                   "customer_id bigint, product_id bigint")
+    members = spark.createDataFrame([(1, 0), (2, 0)], "customer_id bigint, group int")
+    for top in (1, 20, 35, 60):
+        found = first_unbought(ranking, members, bought, count=3, top=top)
+        assert sorted(map(tuple, found.collect())) == [
+            (1, 1, 69), (1, 2, 68), (1, 3, 67), (2, 1, 99), (2, 2, 97), (2, 3, 96)]
+
+
 def test_no_purchases_give_no_lists(spark, odd, tmp_path):
     t = read_tables(spark, odd)
     assert product_recommendations(spark, t["purchase_order"].limit(0), t["order_line"],
