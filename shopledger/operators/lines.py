@@ -18,14 +18,18 @@ ORDER_COLUMNS = ["order_id", "order_date", "required_date", "shipped_date", "emp
 LINES_PER_TASK = 250_000
 
 
+def parts_for(rows: DataFrame) -> int:
+    """How many parts to deal ``rows`` out to, so that what a task holds doesn't grow with them."""
+    return 1 + rows.count() // LINES_PER_TASK
+
+
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per ``order_item_id``; repeats are identical copies.
 
     Few lines are repeated, so a task that looks for copies holds nearly all lines it reads. They
     are dealt out by id first, so that this memory doesn't grow with the table.
     """
-    parts = 1 + lines.count() // LINES_PER_TASK
-    return lines.repartition(parts, "order_item_id").dropDuplicates(["order_item_id"])
+    return lines.repartition(parts_for(lines), "order_item_id").dropDuplicates(["order_item_id"])
 
 
 def line_amounts(lines: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shopledger.functions.text import folded
 from shopledger.operators.integrity import key_holders
+from shopledger.operators.lines import parts_for
 from shopledger.schema import spec
 from shopledger.session import run_dir
 from shopledger.sources.files import append_rows, read_stored, table_exists
@@ -115,21 +116,29 @@ def load_named_orders(spark: SparkSession, orders: DataFrame, lines: DataFrame,
 
     _append_new(spark, f"{target}/purchase_order", "purchase_order", judged.where(accepted))
     quarantine(judged, "purchase_order")
-    known = judged.select("order_id", accepted.alias("_accepted"))
-    result = judged.select("order_id", accepted.alias("loaded"),
-                           *[F.when(accepted, F.col(c)).alias(c) for c in LOADED])
+    # Few lines are repeated, so a task that looks for copies holds nearly all lines it reads.
+    lines = _stored(lines, f"{work}/lines")
+    # Dealt out in parts of bounded size, by line and then by order, it holds no more as tables grow.
+    parts = max(parts_for(judged), parts_for(lines))
+    lines = lines.repartition(parts, spec("order_line").key).distinct()
+    by_order = judged.repartition(parts, "order_id")
+    known = by_order.select("order_id", accepted.alias("_accepted"))
+    result = by_order.select("order_id", accepted.alias("loaded"),
+                             *[F.when(accepted, F.col(c)).alias(c) for c in LOADED])
     for table, rows, names, count in (
-            ("order_line", lines.distinct(), LINE_NAMES, "lines_loaded"),
+            ("order_line", lines, LINE_NAMES, "lines_loaded"),
             ("order_payment", payments, PAYMENT_NAMES, "payments_loaded")):
         of_order = F.when(F.col("_accepted").isNull(), F.lit("unknown order")).when(
             ~F.col("_accepted"), F.lit("rejected order"))
-        part = (resolve_names(rows, names, maps).join(known, "order_id", "left")
+        part = (resolve_names(rows, names, maps).repartition(parts, "order_id")
+                .join(known, "order_id", "left")
                 .withColumn("reasons", F.array_compact(F.array_append("reasons", of_order)))
                 .drop("_accepted"))
         part = _stored(part, f"{work}/{table}")
         _append_new(spark, f"{target}/{table}", table, part.where(accepted))
         quarantine(part, table)
-        counts = part.where(accepted).groupBy("order_id").agg(F.count(F.lit(1)).alias(count))
+        counts = (part.where(accepted).select("order_id").repartition(parts, "order_id")
+                  .groupBy("order_id").agg(F.count(F.lit(1)).alias(count)))
         result = (result.join(counts, "order_id", "left")
                   .withColumn(count, F.coalesce(count, F.lit(0)).cast("bigint")))
     return result

@@ -3,6 +3,9 @@
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
+from shopledger.operators import lines as lines_ops
 from shopledger.operators.order_load import load_named_orders
 from shopledger.schema import spec
 from shopledger.sources.files import read_stored
@@ -106,3 +109,11 @@ def test_a_rerun_adds_only_what_is_missing(spark, scratch):
         assert [_stored(spark, scratch, n) for n in (
             "purchase_order", "order_line", "order_payment")] == [
                 [1, 5, 8], [100, 101, 105], [200, 203]]
+
+
+def test_orders_are_joined_in_parts_of_bounded_size(spark, scratch, monkeypatch):
+    monkeypatch.setattr(lines_ops, "LINES_PER_TASK", 10)
+    orders = [(i, "ann@x.org", None, "Paid", "Online") for i in range(400)]
+    found = load_named_orders(spark, *_batch(spark, orders), _tables(spark), scratch)
+    parts = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(parts) == 400 and max(parts) < 30
