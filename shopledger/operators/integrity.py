@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopledger.functions.text import folded
+from shopledger.operators.lines import parts_for
 from shopledger.schema import DATABASE_TABLES, NOW, SMALL_ID_RANGE, TABLES, spec
 from shopledger.session import shared_dir
 
@@ -66,7 +67,8 @@ def check_unique(tables: Mapping[str, DataFrame], names=DATABASE_TABLES) -> Data
 
     Strings compare ignoring case and accents, without trimming; NULLs never
     collide. Counts are a grouped aggregate (combined map-side, so a hot value is
-    cheap). A repeated primary key names its rows itself; the rows of another
+    cheap). Nearly every primary key is a group of its own, so these are dealt out in parts of
+    bounded size first. A repeated primary key names its rows itself; the rows of another
     repeated value are found with a semi join on the repeated values only.
     """
     parts = []
@@ -75,6 +77,8 @@ def check_unique(tables: Mapping[str, DataFrame], names=DATABASE_TABLES) -> Data
         for column in s.unique_columns:
             keyed = df.select(F.col(s.key).cast("bigint").alias("row_key"),
                               _key_value(name, column).alias("v")).where(F.col("v").isNotNull())
+            if column == s.key:
+                keyed = keyed.select("v").repartition(parts_for(df), "v")
             repeated = (keyed.groupBy("v").agg(F.count(F.lit(1)).alias("n"))
                         .where(F.col("n") > 1).select("v"))
             found = (repeated.select(F.col("v").cast("bigint").alias("row_key"))

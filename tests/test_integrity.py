@@ -2,6 +2,9 @@
 
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
+from shopledger.operators import lines as lines_ops
 from shopledger.operators.integrity import all_violations, check_unique, count_violations
 from shopledger.schema import DATABASE_TABLES, spec
 
@@ -28,3 +31,10 @@ def test_the_audit_counts_a_repeated_key_once(spark):
     assert counts == {("order_line", "unique", "order_item_id"): 2,
                       ("order_line", "foreign_key", "order_id"): 3,
                       ("order_line", "foreign_key", "product_id"): 3}
+
+
+def test_keys_are_counted_in_parts_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(lines_ops, "LINES_PER_TASK", 100)
+    found = check_unique({"order_line": lines(spark, [*range(1000), *range(1000)])}, ["order_line"])
+    parts = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(parts) == 1000 and max(parts) < 100
