@@ -19,6 +19,11 @@ def folded(c) -> Column:
     return F.collate(_col(c), CASE_ACCENT_INSENSITIVE)
 
 
+def plain(c) -> Column:
+    """The string under the default collation: equal only if written alike."""
+    return F.collate(_col(c), "UTF8_BINARY")
+
+
 def invalid_email(c="email") -> Column:
     """NULL, exactly empty, or without '@'. Nothing is trimmed."""
     e = _col(c)

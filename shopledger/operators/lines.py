@@ -18,9 +18,10 @@ ORDER_COLUMNS = ["order_id", "order_date", "required_date", "shipped_date", "emp
 LINES_PER_TASK = 250_000
 
 
-def parts_for(rows: DataFrame) -> int:
-    """How many parts to deal ``rows`` out to, so that what a task holds doesn't grow with them."""
-    return 1 + rows.count() // LINES_PER_TASK
+def parts_for(rows: DataFrame | int) -> int:
+    """How many parts to deal ``rows``, or that many of them, out to, so that what a task holds
+    doesn't grow with them."""
+    return 1 + (rows if isinstance(rows, int) else rows.count()) // LINES_PER_TASK
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:

@@ -8,17 +8,17 @@ where many rows of the batch share a name, which one with a fresh aggregate can'
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopledger.functions.text import folded
+from shopledger.functions.text import folded, plain
 from shopledger.operators.integrity import key_holders
 from shopledger.operators.lines import parts_for
 from shopledger.schema import spec
 from shopledger.session import run_dir
-from shopledger.sources.files import append_rows, read_stored, table_exists
+from shopledger.sources.files import append_rows, counted, read_stored, table_exists
 
 #: Column of the batch, the table that has the name, its column, and the id it stands for.
 ORDER_NAMES = (("customer_email", "shopper", "email", "customer_id"),
@@ -37,6 +37,12 @@ def _stored(frame: DataFrame, path: str) -> DataFrame:
     return frame.sparkSession.read.parquet(path)
 
 
+def _stored_and_counted(frame: DataFrame, path: str) -> tuple[DataFrame, int]:
+    """Counting rows as they are written saves a scan of them."""
+    observed, obs = counted(frame, f"stored:{path}")
+    return _stored(observed, path), int(obs.get["rows"])
+
+
 def name_maps(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """A stored map for each id column: ``name, id, matches``, with the primary address and
     how many there are for customers."""
@@ -50,24 +56,37 @@ def name_maps(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFra
             holders = (holders.join(primary, holders["id"] == primary["customer_id"], "left")
                        .drop("customer_id"))
         # Collation belongs to the comparison, so names are stored as plain text.
-        maps[id_col] = _stored(holders.withColumn("name", F.collate("name", "UTF8_BINARY")),
+        maps[id_col] = _stored(holders.withColumn("name", plain("name")),
                                f"{folder}/{id_col}")
     return maps
 
 
-def resolve_names(rows: DataFrame, names, maps: Mapping[str, DataFrame]) -> DataFrame:
+def spelled_as_in(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
+    """The map ``names`` with a row for each spelling of a name in ``column`` of ``rows``.
+
+    Comparing texts without case and accents is slow, and a large join does it many times per row.
+    With this map it is done once per spelling, and the rows are joined by plain text.
+    """
+    spellings = rows.select(plain(column).alias("_spelling")).where("_spelling is not null").distinct()
+    return (spellings.join(names, folded("_spelling") == folded("name"))
+            .withColumn("name", F.col("_spelling")).drop("_spelling"))
+
+
+def resolve_names(rows: DataFrame, names, maps: Mapping[str, DataFrame],
+                  comparable: Callable[[str], Column] = folded) -> DataFrame:
     """Add each id that a name stands for, and to ``reasons`` why a row can't be loaded.
 
     An id is null where its name is null, unknown or held by several rows. The last is
-    always a reason, the others are unless the id is optional.
+    always a reason, the others are unless the id is optional. Names are equal if ``comparable``
+    makes them so; ``plain`` is for maps that have each spelling of the rows.
     """
     reasons: list[Column] = []
     for column, _, _, id_col in names:
         found = maps[id_col].select(
-            folded("name").alias("_name"), F.when(F.col("matches") == 1, F.col("id")).alias(id_col),
+            comparable("name").alias("_name"), F.when(F.col("matches") == 1, F.col("id")).alias(id_col),
             F.col("matches").alias("_matches"),
             *[c for c in ("primaries", "address_id") if c in maps[id_col].columns])
-        rows = (rows.withColumn("_wanted", folded(column))
+        rows = (rows.withColumn("_wanted", comparable(column))
                 .join(found, F.col("_wanted") == F.col("_name"), "left")
                 .withColumn(f"_{id_col}", F.coalesce("_matches", F.lit(0)))
                 .drop("_wanted", "_name", "_matches"))
@@ -107,7 +126,8 @@ def load_named_orders(spark: SparkSession, orders: DataFrame, lines: DataFrame,
     """
     work = run_dir(spark, "order-load")
     maps = name_maps(tables, f"{work}/names")
-    judged = _stored(resolve_names(orders, ORDER_NAMES, maps), f"{work}/orders")
+    judged, order_count = _stored_and_counted(resolve_names(orders, ORDER_NAMES, maps),
+                                              f"{work}/orders")
     accepted = F.size("reasons") == 0
 
     def quarantine(rows: DataFrame, table: str) -> None:
@@ -117,20 +137,22 @@ def load_named_orders(spark: SparkSession, orders: DataFrame, lines: DataFrame,
     _append_new(spark, f"{target}/purchase_order", "purchase_order", judged.where(accepted))
     quarantine(judged, "purchase_order")
     # Few lines are repeated, so a task that looks for copies holds nearly all lines it reads.
-    lines = _stored(lines, f"{work}/lines")
+    lines, line_count = _stored_and_counted(lines, f"{work}/lines")
     # Dealt out in parts of bounded size, by line and then by order, it holds no more as tables grow.
-    parts = max(parts_for(judged), parts_for(lines))
-    lines = lines.repartition(parts, spec("order_line").key).distinct()
+    parts = max(parts_for(order_count), parts_for(line_count))
+    skus = _stored(spelled_as_in(lines, "sku", maps["product_id"]), f"{work}/skus")
+    lines = resolve_names(lines.repartition(parts, spec("order_line").key).distinct(), LINE_NAMES,
+                          {"product_id": skus}, plain)
     by_order = judged.repartition(parts, "order_id")
     known = by_order.select("order_id", accepted.alias("_accepted"))
     result = by_order.select("order_id", accepted.alias("loaded"),
                              *[F.when(accepted, F.col(c)).alias(c) for c in LOADED])
-    for table, rows, names, count in (
-            ("order_line", lines, LINE_NAMES, "lines_loaded"),
-            ("order_payment", payments, PAYMENT_NAMES, "payments_loaded")):
+    payments = resolve_names(payments, PAYMENT_NAMES, maps)
+    for table, rows, count in (("order_line", lines, "lines_loaded"),
+                               ("order_payment", payments, "payments_loaded")):
         of_order = F.when(F.col("_accepted").isNull(), F.lit("unknown order")).when(
             ~F.col("_accepted"), F.lit("rejected order"))
-        part = (resolve_names(rows, names, maps).repartition(parts, "order_id")
+        part = (rows.repartition(parts, "order_id")
                 .join(known, "order_id", "left")
                 .withColumn("reasons", F.array_compact(F.array_append("reasons", of_order)))
                 .drop("_accepted"))

@@ -5,8 +5,10 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from shopledger.functions.text import plain
 from shopledger.operators import lines as lines_ops
-from shopledger.operators.order_load import load_named_orders
+from shopledger.operators.order_load import (LINE_NAMES, load_named_orders, resolve_names,
+                                             spelled_as_in)
 from shopledger.schema import spec
 from shopledger.sources.files import read_stored
 
@@ -117,3 +119,20 @@ def test_orders_are_joined_in_parts_of_bounded_size(spark, scratch, monkeypatch)
     found = load_named_orders(spark, *_batch(spark, orders), _tables(spark), scratch)
     parts = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(parts) == 400 and max(parts) < 30
+
+
+def test_lines_are_joined_by_the_spelling_of_their_sku(spark, capsys):
+    names = spark.createDataFrame([("P-1", 1, 1), ("é-2", 2, 1), ("Q", 3, 2)],
+                                  "name string, id bigint, matches bigint")
+    wanted = {"p-1": 1, "P-1": 1, "E-2": 2, "q": None, " Q": None, "": None, None: None}
+    rows = spark.createDataFrame([(sku,) for sku in [*wanted, "p-1", None]], "sku string")
+    spelled = spelled_as_in(rows, "sku", names)
+    assert sorted(map(tuple, spelled.collect())) == [
+        ("E-2", 2, 1), ("P-1", 1, 1), ("p-1", 1, 1), ("q", 3, 2)]
+    maps = {"product_id": spark.createDataFrame(spelled.collect(), names.schema)}
+    found = resolve_names(rows, LINE_NAMES, maps, plain)
+    assert found.count() == 9
+    assert {r.sku: r.product_id for r in found.collect()} == wanted
+    assert {r.sku for r in found.collect() if r.reasons == ["ambiguous sku"]} == {"q"}
+    found.explain()
+    assert "collationkey" not in capsys.readouterr().out
