double_entered_orders: put only orders with others alike in order

Symptom: Finding orders that were entered twice shuffled about 12 times as much as it read.
Evidence: Each order line was shuffled twice to remove copies, once for totals and once for contents. All orders were then shuffled and sorted twice over, though hardly any has the same customer and contents as another.
Fix: Totals and contents come from one pass over the lines. A count by a hash of customer and contents then drops orders that have no other like them, before the rest are put in order.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1193 -> 616 s, shuffle 7.69 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 1.64 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 285 -> 218 MB; at 6 GB of input CPU 5809 -> 2305 s, shuffle 47.43 -> 15.64 GB, spill 0.00 -> 0.00 GB, read 3.98 -> 10.05 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 503 -> 537 MB; with hot keys, at 1 GB of input CPU 1133 -> 623 s, shuffle 6.98 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 1.55 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 285 -> 218 MB.

@@ -8,7 +8,7 @@ join sides hold one row per order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopledger.functions import money
@@ -46,8 +46,9 @@ def line_amounts(lines: DataFrame) -> DataFrame:
     })
 
 
-def per_order_lines(lines: DataFrame) -> DataFrame:
-    """``order_id, order_total, has_discount, line_count`` over distinct lines.
+def per_order_lines(lines: DataFrame, **more: Column) -> DataFrame:
+    """``order_id, order_total, has_discount, line_count`` over distinct lines, and ``more``
+    aggregates of them under their names.
 
     A partial aggregate per order: safe for a hot order because the map side
     combines before the shuffle.
@@ -57,19 +58,21 @@ def per_order_lines(lines: DataFrame) -> DataFrame:
             .agg(money.exact_sum("net").alias("order_total"),
                  F.max(F.when(F.col("discount_pct") > 0, 1).otherwise(0))
                   .cast("int").alias("has_discount"),
-                 F.count(F.lit(1)).alias("line_count")))
+                 F.count(F.lit(1)).alias("line_count"),
+                 *[value.alias(name) for name, value in more.items()]))
 
 
-def order_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
+def order_totals(orders: DataFrame, lines: DataFrame, **more: Column) -> DataFrame:
     """Net total and discount flag per known order with at least one line.
 
     Columns: the order's keys and dates as stored, ``order_total decimal(38,6)``
-    and ``has_discount int`` (1 when any line has a discount above 0).
+    and ``has_discount int`` (1 when any line has a discount above 0). ``more`` are further
+    aggregates of an order's lines, so that these are gone through once.
     """
-    per_order = per_order_lines(lines).drop("line_count")
+    per_order = per_order_lines(lines, **more).drop("line_count")
     return (orders.select(*ORDER_COLUMNS)
             .join(per_order, "order_id", "inner")
-            .select(*ORDER_COLUMNS, "order_total", "has_discount"))
+            .select(*ORDER_COLUMNS, "order_total", "has_discount", *more))
 
 
 def known_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from shopledger.functions import money
 from shopledger.functions.dates import MICROS_PER_DAY, day_of, micros_between
-from shopledger.operators.lines import distinct_lines, order_totals, per_order_lines
+from shopledger.operators.lines import order_totals, per_order_lines
 from shopledger.operators.running import running
+from shopledger.session import run_dir
 
 
 def customer_history_at_order(orders: DataFrame, lines: DataFrame,
@@ -52,21 +53,37 @@ def customer_history_at_order(orders: DataFrame, lines: DataFrame,
                     or_zero("prior_refunds", "bigint"), or_zero("prior_late", "bigint")))
 
 
+def with_others_alike(rows: DataFrame, group: list[str]) -> DataFrame:
+    """The ``rows`` that share their ``group`` with another row, and by chance a few more.
+
+    Groups are counted by a hash of 64 bits, which takes the least room to shuffle. The hashes that
+    repeat are stored: where they are few, Spark sends them to the rows and shuffles no row.
+    """
+    spark = rows.sparkSession
+    folder = run_dir(spark, "rows-alike")
+    rows.withColumn("_group", F.xxhash64(*group)).write.parquet(f"{folder}/rows")
+    stored = spark.read.parquet(f"{folder}/rows")
+    (stored.groupBy("_group").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_group")
+     .write.parquet(f"{folder}/repeated"))
+    return (stored.join(spark.read.parquet(f"{folder}/repeated"), "_group", "left_semi")
+            .drop("_group"))
+
+
 def double_entered_orders(orders: DataFrame, lines: DataFrame, hours: int = 24,
                           ranges: int | None = None) -> DataFrame:
     """Orders that repeat the contents of the same customer's order at most ``hours`` before.
 
     ``first_order_id`` is the order that a run of repeats began with. Contents are compared by two
     sums of 64-bit hashes of the lines, which don't depend on the order of lines and take one
-    small row per order, however many lines it has.
+    small row per order, however many lines it has. Most customers never order the same contents
+    twice, so only orders that share theirs with another are put in order.
     """
     content = ["product_id", "quantity", "unit_price_at_sale", "discount_pct"]
-    contents = distinct_lines(lines).groupBy("order_id").agg(
-        *[F.sum(F.xxhash64(F.lit(seed), *content).cast("decimal(20,0)")).alias(f"content_{seed}")
-          for seed in (1, 2)])
-    group = ["customer_id", "content_1", "content_2"]
-    alike = (order_totals(orders, lines).join(contents, "order_id")
-             .select(*group, "order_date", "order_id", "order_total"))
+    sums = {f"content_{seed}": F.sum(F.xxhash64(F.lit(seed), *content).cast("decimal(20,0)"))
+            for seed in (1, 2)}
+    group = ["customer_id", *sums]
+    alike = with_others_alike(order_totals(orders, lines, **sums).select(
+        *group, "order_date", "order_id", "order_total"), group)
     order = ["order_date", "order_id"]
     near = micros_between("previous", "order_date") <= F.lit(hours * MICROS_PER_DAY // 24)
     marked = (running(alike, group, order, {"previous": (F.max, "order_date")}, current=False,

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopledger.operators import accounts, order_history
+from shopledger.operators.lines import order_totals
 from shopledger.operators.running import running
 from shopledger.schema import spec
 
@@ -77,6 +78,29 @@ def test_contents_ignore_the_order_of_lines(spark):
     assert [(r.order_id, r.first_order_id) for r in found] == [(2, 1)]
 
 
+def test_only_orders_with_others_alike_are_compared(spark, capsys):
+    rows = [(1, None, 1), (2, None, 1), (3, 7, 1), (4, 7, 2), (5, 8, None), (6, 8, None), (7, None, None)]
+    frame = spark.createDataFrame(rows, "id int, customer int, content int")
+    found = order_history.with_others_alike(frame, ["customer", "content"])
+    assert found.columns == frame.columns
+    assert sorted(r.id for r in found.collect()) == [1, 2, 5, 6]
+    found.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+
+
+def test_lines_are_shuffled_once_for_totals_and_contents(spark, capsys):
+    orders = table(spark, "purchase_order", [order(1, START), order(2, START, customer=None)])
+    lines = table(spark, "order_line", [line(1, 1), line(1, 1), line(2, 1, 5), line(3, 2)])
+    found = order_totals(orders, lines, products=F.sum("product_id"))
+    found.explain()
+    assert capsys.readouterr().out.count("REPARTITION_BY_NUM") == 1
+    assert sorted((r.order_id, r.order_total, r.products) for r in found.collect()) == [
+        (1, 20, 6), (2, 10, 1)]
+    none = order_history.double_entered_orders(orders, lines)
+    assert none.collect() == []
+    assert order_history.double_entered_orders(orders.limit(0), lines.limit(0)).collect() == []
+
+
 def test_history_leaves_out_what_came_later(spark):
     day = dt.timedelta(days=1)
     orders = [order(1, START, required_date=START + 2 * day, shipped_date=START + 9 * day),
