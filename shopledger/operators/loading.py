@@ -15,7 +15,7 @@ import datetime as dt
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,19 +39,21 @@ def _value(column: str, dtype: T.DataType) -> dict[str, Column]:
             "text": F.col(column) if is_text else F.lit(None).cast("string")}
 
 
-def broken_values(rows: DataFrame, table: str, parents: Mapping[str, DataFrame]) -> DataFrame:
+def broken_values(rows: DataFrame, table: str, parents: Mapping[str, DataFrame],
+                  repeated: DataFrame) -> DataFrame:
     """``rule, column_name, number, text``: each value that several of the distinct ``rows`` share in
-    a unique column, and each reference to no row of ``parents`` (the parent rows loaded)."""
+    a unique column, and each reference to no row of ``parents`` (the parent rows loaded).
+    ``repeated`` are the rows whose key came more than once, so no others can share theirs."""
     s = spec(table)
     types = dict(s.columns)
     found = []
     for c in s.unique_columns:
         value = folded(c) if isinstance(types[c], T.StringType) else F.col(c)
-        repeated = (rows.where(F.col(c).isNotNull()).groupBy(value.alias(c))
-                    .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1))
+        shared = ((repeated if c == s.key else rows).where(F.col(c).isNotNull())
+                  .groupBy(value.alias(c)).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1))
         # Collation belongs to the comparison, so texts are stored as plain ones.
-        plain = (repeated.withColumn(c, F.collate(c, "UTF8_BINARY"))
-                 if isinstance(types[c], T.StringType) else repeated)
+        plain = (shared.withColumn(c, F.collate(c, "UTF8_BINARY"))
+                 if isinstance(types[c], T.StringType) else shared)
         found.append(("unique", c, plain))
     for fk in s.foreign_keys:
         keys = parents[fk.parent].select(F.col(fk.parent_column).alias(fk.column))
@@ -90,13 +92,17 @@ def with_reasons(rows: DataFrame, table: str, broken: DataFrame) -> DataFrame:
 
 def distinct_rows(rows: DataFrame, key: str, path: str) -> DataFrame:
     """``rows`` with identical ones once. These share their key, so only rows with a repeated key
-    are compared; the repeated keys are stored under ``path``."""
+    are compared; the repeated keys and the distinct rows that have them are stored as ``<path>/keys``
+    and ``<path>/rows``."""
+    spark = rows.sparkSession
     (rows.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_n"))
-     .where(F.col("_n") > 1).select("_key").write.mode("overwrite").parquet(path))
-    repeated = rows.sparkSession.read.parquet(path)
+     .where(F.col("_n") > 1).select("_key").write.mode("overwrite").parquet(f"{path}/keys"))
+    repeated = spark.read.parquet(f"{path}/keys")
     same = F.col(key).eqNullSafe(F.col("_key"))
+    (rows.join(repeated, same, "left_semi").distinct()
+     .write.mode("overwrite").parquet(f"{path}/rows"))
     return rows.join(repeated, same, "left_anti").unionByName(
-        rows.join(repeated, same, "left_semi").distinct())
+        spark.read.schema(rows.schema).parquet(f"{path}/rows"))
 
 
 def load_batch(spark: SparkSession, batch: Mapping[str, DataFrame], target: str,
@@ -112,18 +118,20 @@ def load_batch(spark: SparkSession, batch: Mapping[str, DataFrame], target: str,
 
     Repeated keys and missing parents are found from single columns and stored. They are few
     in most batches, so that Spark can send them to the rows instead of shuffling whole rows
-    for each rule.
+    for each rule. Rows are counted while the rejects among them are written.
     """
     loaded_tables: dict[str, DataFrame] = {}
-    summaries = []
+    counts = []
     for name in names:
         s = spec(name)
         staging, broken = f"{target}/_staging/{name}", f"{target}/_broken/{name}"
-        rows = distinct_rows(apply_defaults(batch[name], name, now), s.key,
-                             f"{target}/_repeated/{name}")
+        repeated = f"{target}/_repeated/{name}"
+        rows = distinct_rows(apply_defaults(batch[name], name, now), s.key, repeated)
         rows.write.mode("overwrite").parquet(staging)
         rows = spark.read.schema(s.schema).parquet(staging)
-        broken_values(rows, name, loaded_tables).write.mode("overwrite").parquet(broken)
+        (broken_values(rows, name, loaded_tables,
+                       spark.read.schema(s.schema).parquet(f"{repeated}/rows"))
+         .write.mode("overwrite").parquet(broken))
         staged = with_reasons(rows, name, spark.read.parquet(broken))
         clean = staged.where(F.size("_reasons") == 0).drop("_reasons")
         path = f"{target}/{name}"
@@ -131,17 +139,15 @@ def load_batch(spark: SparkSession, batch: Mapping[str, DataFrame], target: str,
             clean = clean.join(read_stored(spark, path, name).select(s.key), s.key, "left_anti")
         append_rows(spark, path, name, clean)
         loaded_tables[name] = read_stored(spark, path, name)
-        rejects = (staged.where(F.size("_reasons") > 0)
+        judged, rejected = Observation(f"judged:{name}"), F.size("_reasons") > 0
+        rejects = (staged.select(s.key, "_reasons")
+                   .observe(judged, F.count(F.lit(1)).alias("rows"),
+                            F.count_if(rejected).alias("rejected"))
+                   .where(rejected)
                    .select(F.lit(name).alias("table_name"), F.explode("_reasons").alias("r"),
                            F.col(s.key).cast("bigint").alias("row_key"))
                    .select("table_name", "r.rule", "r.column_name", "row_key"))
         rejects.write.mode("overwrite").parquet(f"{target}/_rejects/{name}")
-        summaries.append(staged.agg(
-            F.lit(name).alias("table_name"),
-            F.sum(F.when(F.size("_reasons") == 0, 1).otherwise(0)).cast("bigint").alias("loaded"),
-            F.sum(F.when(F.size("_reasons") > 0, 1).otherwise(0)).cast("bigint").alias("rejected")))
-    out = summaries[0]
-    for part in summaries[1:]:
-        out = out.unionByName(part)
-    return out.select("table_name", F.coalesce("loaded", F.lit(0)).cast("bigint").alias("loaded"),
-                      F.coalesce("rejected", F.lit(0)).cast("bigint").alias("rejected"))
+        found = judged.get
+        counts.append((name, found["rows"] - found["rejected"], found["rejected"]))
+    return spark.createDataFrame(counts, "table_name string, loaded bigint, rejected bigint")

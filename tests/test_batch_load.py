@@ -4,7 +4,7 @@ rerun adds nothing. All rows are made up for the test."""
 import datetime as dt
 from decimal import Decimal
 
-from shopledger.operators.loading import distinct_rows, load_batch, with_reasons
+from shopledger.operators.loading import broken_values, distinct_rows, load_batch, with_reasons
 from shopledger.schema import DATABASE_TABLES, spec
 from shopledger.sources.files import read_stored
 
@@ -72,3 +72,23 @@ def test_whole_rows_are_not_shuffled_for_a_few_broken_ones(spark, scratch, capsy
             if ("foreign_key", "order_id") in map(tuple, r["_reasons"])} == {3}
     judged.explain()
     assert "hashpartitioning" not in capsys.readouterr().out
+
+
+def test_counts_and_shared_keys_need_no_scan_of_their_own(spark, scratch, capsys):
+    names = ("order_status", "order_method")
+    batch = {"order_status": spark.createDataFrame(
+                 [(1, "A"), (1, "A"), (2, "B"), (2, "C"), (3, "D"), (None, "E"), (None, "E"), (None, "F")],
+                 spec("order_status").schema),
+             "order_method": spark.createDataFrame([], spec("order_method").schema)}
+    counts = load_batch(spark, batch, scratch, NOW, names)
+    assert sorted(map(tuple, counts.collect())) == [("order_method", 0, 0), ("order_status", 2, 4)]
+    counts.explain()
+    assert "parquet" not in capsys.readouterr().out
+    assert {(r.row_key, r.rule) for r in spark.read.parquet(f"{scratch}/_rejects/order_status").collect()} \
+        == {(2, "unique"), (None, "not_null")}
+    rows, repeated = (spark.read.schema(spec("order_status").schema).parquet(f"{scratch}/{p}/order_status{q}")
+                      for p, q in (("_staging", ""), ("_repeated", "/rows")))
+    assert sorted(r.status_name for r in repeated.collect()) == ["A", "B", "C", "E", "F"]
+    broken = broken_values(rows, "order_status", {}, repeated).where("column_name = 'order_status_id'")
+    assert [r.number for r in broken.collect()] == [2]
+    assert not any("_staging" in path for path in broken.inputFiles())
